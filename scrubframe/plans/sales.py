@@ -329,3 +329,8 @@ SELECT row_number() OVER (ORDER BY sales_date, transaction_id, ingested_at, sour
     transaction_id, ingested_at, sales_date
 FROM dated
 """
+
+
+def cleaned_sales_cte(source: str) -> str:
+    """The cleaning CTEs over another relation with the raw café columns."""
+    return CLEANED_SALES_CTE_SQL.replace("FROM cafe_transactions", f"FROM {source}")
