@@ -39,11 +39,21 @@ def null_if_token(c: str | Column, tokens: Iterable[str]) -> Column:
     return F.when(~is_token(c, tokens), col(c))
 
 
+# Largest finite double; NaN compares above it in Spark, so one comparison rejects NaN and infinities.
+MAX_DOUBLE = 1.7976931348623157e308
+
+
 def read_double(c: str | Column) -> Column:
-    """Text read as a finite double after trimming spaces; anything else is NULL."""
+    """Text read as a finite double after trimming spaces; anything else is NULL.
+
+    Plain decimal numbers with an optional exponent are accepted; engine-specific forms such as a
+    `d`/`f` type suffix or hexadecimal are not, and NaN or infinite values become NULL.
+    """
     text = F.trim(col(c))
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    value = text.try_cast("double")
+    last = F.lower(F.substring(text, -1, 1))
+    plain = ~last.isin("d", "f") & ~F.lower(text).contains("x")
+    return F.when(plain & (F.abs(value) <= F.lit(MAX_DOUBLE)), value)
 
 
 def read_iso_date(c: str | Column) -> Column:

@@ -91,8 +91,8 @@ def widen_salary_range(parsed: DataFrame) -> DataFrame:
     return keyed.join(b, cond, "inner").drop(*KEY_NAMES, *[k + "_b" for k in KEY_NAMES])
 
 
-def cleaned_posting_rows(parsed_widened: DataFrame, cfg: PostingsConfig = PostingsConfig()) -> DataFrame:
-    """The 22 output columns per posting, before copies are collapsed."""
+def cleaned_posting_rows(parsed_widened: DataFrame, cfg: PostingsConfig = PostingsConfig(), keep: tuple = ()) -> DataFrame:
+    """The 22 output columns per posting (plus `keep` columns), before copies are collapsed."""
     values = {
         "job_title": F.col("job_title"),
         "job_role": F.col("job_role"),
@@ -121,7 +121,7 @@ def cleaned_posting_rows(parsed_widened: DataFrame, cfg: PostingsConfig = Postin
         (v if name in cfg.kept_null else F.coalesce(v, F.lit(cfg.display_token))).alias(name)
         for name, v in values.items()
     ]
-    return parsed_widened.select(*shown)
+    return parsed_widened.select(*shown, *keep)
 
 
 def distinct_ignoring_case(df: DataFrame, columns: tuple = CLEANED_POSTING_COLUMNS) -> DataFrame:
@@ -131,6 +131,7 @@ def distinct_ignoring_case(df: DataFrame, columns: tuple = CLEANED_POSTING_COLUM
     """
     types = dict(df.dtypes)
     keys = [fold(c).alias(f"_f{i}") if types[c] == "string" else F.col(c).alias(f"_f{i}") for i, c in enumerate(columns)]
+    # Spark plans this as a hash aggregate with a partial (map-side) step.
     smallest = df.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_row"))
     return smallest.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
