@@ -32,10 +32,23 @@ def totals_by(df: DataFrame, key: str, sums: dict[str, str], counts: dict[str, s
     The group shows its smallest spelling by code points; a NULL key is a group of its own.
     `sums` maps output name to a summed column, `counts` output name to a counted column.
     """
-    aggs = [F.min(key).alias(key)]
-    aggs += [F.sum(c).alias(out) for out, c in sums.items()]
-    aggs += [F.count(c).alias(out) for out, c in (counts or {}).items()]
-    return df.groupBy(fold(key).alias("_group")).agg(*aggs).drop("_group")
+    first = [F.sum(c).alias(out) for out, c in sums.items()]
+    first += [F.count(c).alias(out) for out, c in (counts or {}).items()]
+    return fold_groups(df.groupBy(key).agg(*first), [], key, list(sums) + list(counts or {}))
+
+
+def fold_groups(exact: DataFrame, keys: Sequence[str], text_key: str, additive: Sequence[str]) -> DataFrame:
+    """Merge groups whose `text_key` is equal ignoring case and trailing spaces.
+
+    `exact` is already aggregated per exact spelling (a hash aggregation with fixed-width
+    buffers), so this second grouping, which keeps the smallest spelling, only sees one row per
+    distinct spelling. `additive` columns are summed.
+    """
+    return (
+        exact.groupBy(*keys, fold(text_key).alias("_group"))
+        .agg(F.min(text_key).alias(text_key), *[F.sum(c).alias(c) for c in additive])
+        .drop("_group")
+    )
 
 
 def share_of_total(value: str | Column, partition_by: Sequence[str] = ()) -> Column:

@@ -178,7 +178,8 @@ def _medians(df: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 def fit_salary_model(train: DataFrame) -> dict:
     """Medians per (role, level), per role and overall, plus median residuals per other feature."""
     model = {
-        "global": _medians(train, [], "g"),
+        # One row of overall medians, kept as driver-side constants.
+        "global": _medians(train, [], "g").first().asDict(),
         "role": _medians(train, ["job_role"], "r"),
         "role_level": _medians(train, ["job_role", "job_level"], "rl"),
     }
@@ -198,11 +199,9 @@ def _shrunk(value: Column, n: Column, parent: Column) -> Column:
 
 
 def apply_salary_base(rows: DataFrame, model: dict) -> DataFrame:
-    overall = F.broadcast(model["global"].withColumn("_all", F.lit(0)))
+    overall = model["global"]
     with_groups = (
-        rows.withColumn("_all", F.lit(0))
-        .join(overall, "_all")
-        .drop("_all")
+        rows.withColumns({c: F.lit(overall[c]) for c in ("g_n", "g_lo", "g_hi")})
         .join(model["role"], "job_role", "left")
         .join(model["role_level"], ["job_role", "job_level"], "left")
     )
@@ -243,8 +242,8 @@ def group_mean_model(train: DataFrame) -> DataFrame:
 
 
 def apply_group_means(rows: DataFrame, means: DataFrame, train: DataFrame) -> DataFrame:
-    overall = F.broadcast(train.agg(F.avg("min_salary").alias("a_lo"), F.avg("max_salary").alias("a_hi")).withColumn("_all", F.lit(0)))
-    out = rows.withColumn("_all", F.lit(0)).join(overall, "_all").join(means, ["job_role", "job_level"], "left")
+    overall = train.agg(F.avg("min_salary").alias("a_lo"), F.avg("max_salary").alias("a_hi")).first()
+    out = rows.withColumns({"a_lo": F.lit(overall.a_lo), "a_hi": F.lit(overall.a_hi)}).join(means, ["job_role", "job_level"], "left")
     hi = F.greatest(F.coalesce("m_hi", "a_hi"), F.lit(1.0))
     lo = F.least(F.greatest(F.coalesce("m_lo", "a_lo"), F.lit(1.0)), hi)
     return out.select("posting_id", lo.alias("predicted_min"), hi.alias("predicted_max"))
@@ -358,8 +357,8 @@ def store_month_history(sales: DataFrame) -> DataFrame:
     monthly = sales.filter(F.col("transaction_date").isNotNull()).groupBy(
         "store_id", F.date_format("transaction_date", "yyyy-MM").alias("month")
     ).agg(F.sum("total_spent").alias("revenue"))
-    last = F.max("month").over(Window.partitionBy())
-    return monthly.withColumn("_last", last).filter(F.col("month") < F.col("_last")).drop("_last").withColumn("t", month_index("month"))
+    last = monthly.agg(F.max("month")).first()[0]
+    return monthly.filter(F.col("month") < F.lit(last)).withColumn("t", month_index("month"))
 
 
 def forecast_revenue(history: DataFrame, horizon: int = FORECAST_MONTHS) -> DataFrame:

@@ -131,8 +131,9 @@ def distinct_ignoring_case(df: DataFrame, columns: tuple = CLEANED_POSTING_COLUM
     """
     types = dict(df.dtypes)
     keys = [fold(c).alias(f"_f{i}") if types[c] == "string" else F.col(c).alias(f"_f{i}") for i, c in enumerate(columns)]
-    # Spark plans this as a hash aggregate with a partial (map-side) step.
-    smallest = df.groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_row"))
+    # Exact copies go first through a hash aggregation; the case-blind pick of the smallest row
+    # (a sort-based aggregation, since its buffer holds text) then only sees distinct rows.
+    smallest = df.select(*columns).distinct().groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_row"))
     return smallest.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scrubframe.config import NO_VALUE_OR_UNKNOWN, SKILL_NAMES, SKILL_SEPARATOR
 from scrubframe.functions import fold, is_token
 from scrubframe.operators import parsing as P
+from scrubframe.operators.metrics import fold_groups
 from scrubframe.plans.postings import PARSED_POSTINGS_CTE_SQL, cleaned_postings, current_postings, with_company
 from scrubframe.plans.sales_analytics import QUANTILE_ACCURACY, approx_distinct
 from scrubframe.plans.sales_quality import profile_text_columns
@@ -73,9 +74,8 @@ def top_hiring_companies(raw: DataFrame, top: int = 20) -> DataFrame:
     """Companies with the most current postings (repeated scrapes count once), ranked."""
     current = current_postings(raw).select("posting_id")
     companies = with_company(raw).select("posting_id", "company").join(current, "posting_id", "left_semi")
-    counts = companies.filter(F.col("company").isNotNull()).groupBy(fold("company").alias("_g")).agg(
-        F.min("company").alias("company"), F.count(F.lit(1)).alias("postings")
-    )
+    exact = companies.filter(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("postings"))
+    counts = fold_groups(exact, [], "company", ["postings"])
     best = counts.orderBy(F.desc("postings"), F.asc("company")).limit(top)
     return best.select(
         F.row_number().over(Window.orderBy(F.desc("postings"), F.asc("company"))).cast("int").alias("rank"), "company", "postings"

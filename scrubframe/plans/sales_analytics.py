@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from scrubframe.config import SalesConfig
 from scrubframe.functions import fold, null_if_token, read_iso_date, utc_date, year_month
 from scrubframe.operators.cleaning import impute_sales
-from scrubframe.operators.metrics import month_index
+from scrubframe.operators.metrics import fold_groups, month_index
 from scrubframe.operators.versions import latest_versions, merge_latest
 from scrubframe.plans.sales import cleaned_sales_cte
 from scrubframe.session import work_dir
@@ -189,9 +189,8 @@ def store_monthly_revenue(sales: DataFrame) -> DataFrame:
 
 
 def item_mix_by_store(sales: DataFrame) -> DataFrame:
-    items = sales.groupBy("store_id", fold("item").alias("_g")).agg(
-        F.min("item").alias("item"), F.sum("quantity").alias("units"), F.sum("total_spent").alias("revenue")
-    )
+    exact = sales.groupBy("store_id", "item").agg(F.sum("quantity").alias("units"), F.sum("total_spent").alias("revenue"))
+    items = fold_groups(exact, ["store_id"], "item", ["units", "revenue"])
     store_total = F.sum("revenue").over(Window.partitionBy("store_id"))
     return items.select(
         "store_id", "item", "units", "revenue", F.try_divide(F.col("revenue"), F.nullif(store_total, F.lit(0.0))).alias("store_share")
@@ -251,9 +250,10 @@ def top_stores_by_revenue(sales: DataFrame, top: int = 10) -> DataFrame:
 
 
 def payment_mix_by_month(sales: DataFrame) -> DataFrame:
-    groups = dated(sales).groupBy(year_month("transaction_date").alias("month"), fold("payment_method").alias("_g")).agg(
-        F.min("payment_method").alias("payment_method"), F.count(F.lit(1)).alias("transactions")
+    exact = dated(sales).groupBy(year_month("transaction_date").alias("month"), "payment_method").agg(
+        F.count(F.lit(1)).alias("transactions")
     )
+    groups = fold_groups(exact, ["month"], "payment_method", ["transactions"])
     return groups.select(
         "month", "payment_method", "transactions", (F.col("transactions") / F.sum("transactions").over(Window.partitionBy("month"))).alias("share")
     )
