@@ -66,7 +66,8 @@ def unquote(field: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    return F.split(line, FIELD_SEPARATOR, -1)
+    """Fields of a CSV line; the quote-aware pattern only runs on lines that contain a quote."""
+    return F.when(line.contains('"'), F.split(line, FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
 
 
 def header_key(name: Column) -> Column:

@@ -105,7 +105,8 @@ def read_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_cafe_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_table(spark, "cafe_csv_lines", data_dir)
+    """Raw export lines, spread over the cluster when the files give fewer splits than cores."""
+    return ensure_parallelism(scan_table(spark, "cafe_csv_lines", data_dir))
 
 
 def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
