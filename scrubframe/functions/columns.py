@@ -59,7 +59,7 @@ def read_double(c: str | Column) -> Column:
 def read_iso_date(c: str | Column) -> Column:
     """Text read strictly as a yyyy-MM-dd calendar date; other forms and impossible days are NULL."""
     text = col(c)
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def utc_date(ts: str | Column) -> Column:

@@ -27,6 +27,16 @@ def lookup_value(key: Column, mapping: Sequence[tuple], default: Column | None =
     return expr.otherwise(default) if default is not None else expr
 
 
+def project_columns(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
+    """Select, rename and derive columns: output name -> source column name or expression."""
+    return df.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()])
+
+
+def fill_display(df: DataFrame, columns: Iterable[str], token: str = "N/A") -> DataFrame:
+    """Show NULL as a display token in the listed text columns."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(token)) for c in columns})
+
+
 def null_sentinels(df: DataFrame, tokens_by_column: Mapping[str, Iterable[str]]) -> DataFrame:
     """Turn per-column placeholder tokens (case and trailing spaces ignored) into NULL."""
     return df.withColumns({c: null_if_token(c, tokens) for c, tokens in tokens_by_column.items()})
@@ -67,6 +77,11 @@ def infer_item(item: Column, item_price: Column, cfg: SalesConfig = SalesConfig(
     return F.coalesce(item, price_label(item_price, cfg))
 
 
+def infer_category(df: DataFrame, column: str, value: str, labels: Sequence[tuple], output: str | None = None) -> DataFrame:
+    """Name a missing category from a value column, with labels per value (other values stay NULL)."""
+    return df.withColumn(output or column, F.coalesce(F.col(column), lookup_value(F.col(value), labels)))
+
+
 def impute_quantity(quantity: Column, total: Column, item_price: Column, cfg: SalesConfig = SalesConfig()) -> Column:
     """First of: quantity, total / unit price, the default quantity."""
     return F.coalesce(quantity, ratio(total, item_price), F.lit(cfg.default_quantity))

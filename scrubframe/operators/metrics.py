@@ -51,6 +51,16 @@ def fold_groups(exact: DataFrame, keys: Sequence[str], text_key: str, additive:
     )
 
 
+def count_by(df: DataFrame, key: str, count_name: str = "rows") -> DataFrame:
+    """Rows per case-blind key group, shown by the group's smallest spelling."""
+    return totals_by(df, key, {}, {count_name: F.lit(1)})
+
+
+def sort_by_measure(df: DataFrame, measure: str, key: str) -> DataFrame:
+    """Largest measure first, ties by key ascending with NULL last."""
+    return df.orderBy(F.desc(measure), F.asc_nulls_last(key))
+
+
 def share_of_total(value: str | Column, partition_by: Sequence[str] = ()) -> Column:
     """value / sum of value over the partition (the whole aggregated result by default)."""
     v = F.col(value) if isinstance(value, str) else value

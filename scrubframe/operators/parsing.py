@@ -107,3 +107,42 @@ def normalize_title(title: str | Column) -> Column:
     for _ in range(2):
         t = F.replace(t, F.lit("  "), F.lit(" "))
     return F.trim(t)
+
+
+# --- DataFrame-level forms: each adds its output columns to the rows --------------------------
+
+
+def parse_salary_range(df, column: str = "salary_estimate"):
+    return df.withColumns({"min_salary": salary_min(column), "max_salary": salary_max(column)})
+
+
+def parse_salary_source(df, column: str = "salary_estimate"):
+    return df.withColumn("salary_estimation_method", salary_source(column))
+
+
+def split_company_rating(df, column: str = "company_name"):
+    return df.withColumns({"company": company_name(column), "company_rating": company_rating(column)})
+
+
+def split_location(df, column: str = "location"):
+    return df.withColumns({"location_city": location_city(column), "location_state": location_state(column)})
+
+
+def split_headquarters(df, column: str = "headquarters"):
+    return df.withColumns({"hq_city": hq_city(column), "hq_region": hq_region(column)})
+
+
+def resolve_country(df, region: str = "hq_region", home: str = HOME_COUNTRY):
+    return df.withColumns({"hq_country": hq_country(region, home), "hq_state": hq_state(region)})
+
+
+def normalize_size(df, column: str = "size"):
+    return df.withColumn("company_size", company_size(column))
+
+
+def normalize_revenue(df, column: str = "revenue"):
+    return df.withColumn("revenue_usd", revenue_band(column))
+
+
+def normalize_job_title(df, column: str = "job_title"):
+    return df.withColumn("title_normalized", normalize_title(column))
