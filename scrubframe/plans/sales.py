@@ -8,6 +8,8 @@ transactions split by location and payment method.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from scrubframe.operators.metrics import (
 from scrubframe.operators.sequence import sequence_rows
 from scrubframe.session import work_dir
 from scrubframe.sources import create_table, read_cafe_transactions
+from scrubframe.sources.tables import move_path, path_exists
 
 # Order of the cleaned rows: by date text, then the columns that identify a delivered row.
 SALES_ORDER = ("new_transaction_date", "transaction_id", "ingested_at", "source_file")
@@ -160,6 +163,9 @@ def report_payment_mix_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_payment_mix(report_input(read_cafe_transactions(spark, data_dir)))
 
 
+REPORT_OUTPUTS = ("sales", "monthly_report", "location_report", "payment_report", "item_report")
+
+
 def run_cafe_reports(
     spark: SparkSession,
     data_dir: str,
@@ -169,18 +175,28 @@ def run_cafe_reports(
     """Clean raw café rows once, store them, and build all four reports from the stored table.
 
     Writes `sales`, `monthly_report`, `location_report`, `payment_report` and `item_report` under
-    `output_dir` and returns the item report in report order. Each output is committed as a whole
-    by Spark's file commit protocol; an existing output fails the run unless `replace` is set.
+    `output_dir` and returns the item report in report order. Everything is first written to a
+    staging folder and moved into place only after all outputs succeeded, so a failed run leaves
+    no partial report visible. Existing outputs make the run fail unless `replace` is set; replaced
+    outputs are moved aside to `_replaced-<run>/`, never deleted.
     """
     out = (output_dir or work_dir(spark, "cafe_reports")).rstrip("/")
-    mode = "overwrite" if replace else "errorifexists"
+    existing = [name for name in REPORT_OUTPUTS if path_exists(spark, f"{out}/{name}")]
+    if existing and not replace:
+        raise FileExistsError(f"outputs already exist under {out}: {', '.join(existing)}")
+    run = uuid.uuid4().hex[:12]
+    staging = f"{out}/_staging-{run}"
     raw = read_cafe_transactions(spark, data_dir)
-    conform_sales(clean_sales(raw)).write.mode(mode).parquet(f"{out}/sales")
-    sales = spark.read.parquet(f"{out}/sales")
-    report_monthly_sales(sales).write.mode(mode).parquet(f"{out}/monthly_report")
-    report_location_mix(sales).write.mode(mode).parquet(f"{out}/location_report")
-    report_payment_mix(sales).write.mode(mode).parquet(f"{out}/payment_report")
-    report_item_contribution(sales).write.mode(mode).parquet(f"{out}/item_report")
+    create_table(conform_sales(clean_sales(raw)), f"{staging}/sales")
+    sales = spark.read.parquet(f"{staging}/sales")
+    create_table(report_monthly_sales(sales), f"{staging}/monthly_report")
+    create_table(report_location_mix(sales), f"{staging}/location_report")
+    create_table(report_payment_mix(sales), f"{staging}/payment_report")
+    create_table(report_item_contribution(sales), f"{staging}/item_report")
+    for name in REPORT_OUTPUTS:
+        if path_exists(spark, f"{out}/{name}"):
+            move_path(spark, f"{out}/{name}", f"{out}/_replaced-{run}/{name}")
+        move_path(spark, f"{staging}/{name}", f"{out}/{name}")
     return spark.read.parquet(f"{out}/item_report").orderBy(F.desc("item_total_sales"), F.asc_nulls_last("item"))
 
 

@@ -149,6 +149,21 @@ def test_run_cafe_reports_refuses_existing_output(spark, sf001, tmp_path):
     items = S.run_cafe_reports(spark, sf001, out)
     assert_same_rows(items, S.ITEM_CONTRIBUTION_REPORT_SQL, sf001, ordered=True)
     assert_same_rows(spark.read.parquet(out + "/monthly_report"), S.MONTHLY_SALES_REPORT_SQL, sf001)
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         S.run_cafe_reports(spark, sf001, out)
-    S.run_cafe_reports(spark, sf001, out, replace=True)
+    again = S.run_cafe_reports(spark, sf001, out, replace=True)
+    assert_same_rows(again, S.ITEM_CONTRIBUTION_REPORT_SQL, sf001, ordered=True)
+    assert (tmp_path / "reports" / "location_report").is_dir()
+    assert any(p.name.startswith("_replaced-") for p in (tmp_path / "reports").iterdir())
+
+
+def test_run_cafe_reports_failure_leaves_no_report(spark, sf001, tmp_path, monkeypatch):
+    def broken(sales):
+        raise RuntimeError("report failed")
+
+    monkeypatch.setattr(S, "report_payment_mix", broken)
+    out = tmp_path / "reports"
+    with pytest.raises(RuntimeError):
+        S.run_cafe_reports(spark, sf001, str(out))
+    visible = [p.name for p in out.iterdir() if not p.name.startswith("_")] if out.exists() else []
+    assert visible == []
