@@ -85,7 +85,7 @@ class SalesConfig:
 NO_VALUE = ("-1",)
 NO_VALUE_OR_UNKNOWN = ("-1", "Unknown")
 
-# Home-country label for a two-character headquarters region (spelled as in the original data).
+# Home-country label for a two-character headquarters region (spelled as the cleaned table shows it).
 HOME_COUNTRY = "United state"
 
 # Title normalisation: characters turned into spaces, then ordered literal replacements.

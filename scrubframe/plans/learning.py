@@ -12,7 +12,7 @@ joins, so training and scoring are distributed like any other job:
   postings the title rules classify.
 - `forecast_store_revenue`: per-store linear trend times a chain-wide month-of-year index.
 
-Rows used to judge quality (ids ending in 0) never enter training.
+Rows set aside to measure quality (ids ending in 0) never enter training.
 """
 
 from __future__ import annotations
