@@ -125,18 +125,25 @@ def choose_item_context(train: DataFrame, spark: SparkSession) -> str:
     """Pick the context feature on a validation split of the training rows (price alone unless a
     context clearly helps)."""
     split = F.pmod(F.xxhash64("transaction_id"), F.lit(5)) == 0
-    best, best_acc = "none", None
+    scored = None
     for name in ITEM_CONTEXTS:
         rows = train.withColumn("context", item_context(name))
-        acc = item_accuracy(rows.filter(split), rows.filter(~split), spark)
-        if best_acc is None or acc > best_acc + ITEM_MIN_GAIN:
-            best, best_acc = name, acc
+        valid = rows.filter(split)
+        pred = predict_items(valid, fit_item_model(rows.filter(~split)), spark).join(valid.select("transaction_id", "label"), "transaction_id")
+        hits = pred.select(F.lit(name).alias("name"), (F.col("predicted_item") == F.col("label")).cast("double").alias("hit"))
+        scored = hits if scored is None else scored.unionByName(hits)
+    accuracy = {r.name: r.acc for r in scored.groupBy("name").agg(F.avg("hit").alias("acc")).collect()}
+    best = "none"
+    for name in ITEM_CONTEXTS[1:]:
+        if accuracy.get(name, 0.0) > accuracy.get(best, 0.0) + ITEM_MIN_GAIN:
+            best = name
     return best
 
 
 def predict_missing_item(spark: SparkSession, data_dir: str, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     latest = latest_transaction_versions(read_cafe_transactions(spark, data_dir))
-    train = item_training_rows(latest, cfg).filter(~held_out_item(F.col("transaction_id")))
+    # Model selection scans the training rows several times; keep them in executor memory/disk.
+    train = item_training_rows(latest, cfg).filter(~held_out_item(F.col("transaction_id"))).persist()
     context = choose_item_context(train, spark)
     model = fit_item_model(train.withColumn("context", item_context(context)))
     missing = latest.filter(F.col("item").isNull() | F.coalesce(is_token("item", SALES_SENTINELS), F.lit(False)))
@@ -235,6 +242,8 @@ def _mae(pred: DataFrame, truth: DataFrame) -> float:
 # A richer salary model must lower the cross-validated error by this fraction to replace group means.
 SALARY_MIN_GAIN = 0.05
 SALARY_FOLDS = 5
+# Folds held out in turn during model choice (each fold is a fifth of the training rows).
+SALARY_VALIDATION_FOLDS = 2
 
 
 def group_mean_model(train: DataFrame) -> DataFrame:
@@ -250,16 +259,24 @@ def apply_group_means(rows: DataFrame, means: DataFrame, train: DataFrame) -> Da
 
 
 def choose_salary_model(train: DataFrame) -> str:
-    """Compare group means, shrunk medians and medians with feature adjustments by k-fold cross
-    validation on the training rows; a richer model must win clearly to be chosen."""
-    errors = {"means": 0.0, "medians": 0.0, "adjusted": 0.0}
+    """Compare group means, shrunk medians and medians with feature adjustments on held-out folds
+    of the training rows; a richer model must win clearly to be chosen."""
     fold_of = F.pmod(F.xxhash64("posting_id"), F.lit(SALARY_FOLDS))
-    for k in range(SALARY_FOLDS):
+    scored = None
+    for k in range(SALARY_VALIDATION_FOLDS):
         fit, valid = train.filter(fold_of != k), train.filter(fold_of == k)
         model = fit_salary_model(fit)
-        errors["means"] += _mae(apply_group_means(valid, group_mean_model(fit), fit), valid)
-        errors["medians"] += _mae(apply_salary_model(valid, model, False), valid)
-        errors["adjusted"] += _mae(apply_salary_model(valid, model, True), valid)
+        truth = valid.select("posting_id", "max_salary")
+        for name, pred in (
+            ("means", apply_group_means(valid, group_mean_model(fit), fit)),
+            ("medians", apply_salary_model(valid, model, False)),
+            ("adjusted", apply_salary_model(valid, model, True)),
+        ):
+            err = pred.join(truth, "posting_id").select(
+                F.lit(name).alias("name"), F.abs(F.col("predicted_max") - F.col("max_salary")).alias("err")
+            )
+            scored = err if scored is None else scored.unionByName(err)
+    errors = {r.name: r.mae for r in scored.groupBy("name").agg(F.avg("err").alias("mae")).collect()}
     best = "means"
     for name in ("medians", "adjusted"):
         if errors[name] < errors[best] * (1 - SALARY_MIN_GAIN):
@@ -280,7 +297,7 @@ def salary_training_rows(features: DataFrame) -> DataFrame:
 
 
 def predict_salary_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = salary_feature_rows(read_job_postings(spark, data_dir))
+    features = salary_feature_rows(read_job_postings(spark, data_dir)).persist()
     incomplete = features.filter(F.col("min_salary").isNull() | F.col("max_salary").isNull())
     return fit_and_predict_salary(salary_training_rows(features), incomplete)
 
