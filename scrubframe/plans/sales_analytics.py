@@ -458,3 +458,61 @@ SELECT store_id, strftime(d, '%Y-%m') AS month, COUNT(*) AS transactions, COUNT(
     MAX(delay) AS max_delay_days, COUNT(*) FILTER (WHERE delay > 1) / COUNT(*) AS late_share
 FROM rows GROUP BY 1, 2
 """
+
+
+# --- price drift ------------------------------------------------------------------------------
+
+# Recorded unit prices further than this from the menu price count as stale.
+PRICE_TOLERANCE = 0.005
+
+
+def store_item_price_drift(raw: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+    """Per store and sales month: how often recorded unit prices of menu items miss the menu price.
+
+    Reads the latest version of each transaction; rows need a menu item, a readable recorded price
+    and a valid sales date. `stale_rows` counts prices off the menu price by more than half a cent,
+    `avg_drift` is the mean of recorded minus menu price.
+    """
+    from scrubframe.operators.cleaning import menu_price, parse_sales_fields
+
+    latest = latest_versions(raw.select(*RAW_COLUMNS), "transaction_id", VERSION_ORDER, None)
+    parsed = parse_sales_fields(latest, cfg).select(
+        "store_id",
+        read_iso_date("_date").alias("sales_date"),
+        menu_price(F.col("_item"), cfg).alias("menu_price"),
+        F.col("_price").alias("recorded_price"),
+    ).filter(F.col("menu_price").isNotNull() & F.col("recorded_price").isNotNull() & F.col("sales_date").isNotNull())
+    drift = F.col("recorded_price") - F.col("menu_price")
+    return (
+        parsed.groupBy("store_id", year_month("sales_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("priced_rows"),
+            F.count_if(F.abs(drift) > F.lit(PRICE_TOLERANCE)).alias("stale_rows"),
+            F.avg(drift).alias("avg_drift"),
+        )
+        .withColumn("stale_share", F.col("stale_rows") / F.col("priced_rows"))
+    )
+
+
+def store_item_price_drift_job(spark, data_dir):
+    return store_item_price_drift(read_cafe_transactions(spark, data_dir))
+
+
+STORE_ITEM_PRICE_DRIFT_SQL = "WITH " + KEYED_SALES_CTE_SQL + """,
+priced AS (
+    SELECT store_id, d, _price - menu AS drift FROM (
+        SELECT store_id, _price,
+            CASE lower(rtrim(_item, ' '))
+                WHEN 'cookie' THEN 1.0::DOUBLE WHEN 'tea' THEN 1.5::DOUBLE WHEN 'coffee' THEN 2.0::DOUBLE
+                WHEN 'cake' THEN 3.0::DOUBLE WHEN 'juice' THEN 3.0::DOUBLE WHEN 'smoothie' THEN 4.0::DOUBLE
+                WHEN 'sandwich' THEN 4.0::DOUBLE WHEN 'salad' THEN 5.0::DOUBLE END AS menu,
+            CASE WHEN regexp_full_match(_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(try_strptime(_date, '%Y-%m-%d') AS DATE) END AS d
+        FROM priced_sales
+    ) WHERE menu IS NOT NULL AND _price IS NOT NULL AND d IS NOT NULL
+)
+SELECT store_id, strftime(d, '%Y-%m') AS month, COUNT(*) AS priced_rows,
+    COUNT(*) FILTER (WHERE abs(drift) > 0.005) AS stale_rows, AVG(drift) AS avg_drift,
+    COUNT(*) FILTER (WHERE abs(drift) > 0.005) / COUNT(*) AS stale_share
+FROM priced GROUP BY 1, 2
+"""

@@ -23,6 +23,7 @@ CASES = [
     (SA.top_stores_by_revenue_job, SA.TOP_STORES_BY_REVENUE_SQL),
     (SA.payment_mix_by_month_job, SA.PAYMENT_MIX_BY_MONTH_SQL),
     (SA.late_arrival_report_job, SA.LATE_ARRIVAL_REPORT_SQL),
+    (SA.store_item_price_drift_job, SA.STORE_ITEM_PRICE_DRIFT_SQL),
     (SQ.profile_sales_quality_job, SQ.SALES_QUALITY_PROFILE_SQL),
     (SQ.sentinel_trend_by_month_job, SQ.SENTINEL_TREND_BY_MONTH_SQL),
     (SQ.imputation_rule_audit_job, SQ.IMPUTATION_RULE_AUDIT_SQL),
