@@ -5,10 +5,10 @@ Raw rows arrive as files in load (`ingested_at`) order. Exact double loads are d
 streaming de-duplication whose state is bounded by a watermark on `ingested_at`: a copy carries
 the same load time as its original, so state older than the watermark can be evicted safely.
 
-Aggregating jobs write per-micro-batch partial results into folders named by the batch id and
-overwrite that folder when a batch is replayed after a failure, so every batch counts exactly
-once; the final result sums the partials. All progress and state live in the checkpoint folder,
-so a stopped job resumes where it left off.
+All sinks are Structured Streaming file sinks: append-only, with a commit log that makes every
+micro-batch count exactly once across failures and restarts, and nothing is ever deleted. The
+aggregating jobs append compact per-row facts and aggregate them when the result is read. All
+progress and state live in the checkpoint folder, so a stopped job resumes where it left off.
 """
 
 from __future__ import annotations
@@ -79,43 +79,35 @@ def stream_clean_sales(
     return spark.read.parquet(sink)
 
 
-def _batch_writer(folder: str):
-    """Write a micro-batch's result into a folder named by its batch id (replays overwrite it)."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
-
-    return write
-
-
 def stream_store_daily_revenue(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Revenue per store and sales day from on-time rows; rows more than 7 days late go to `late/`.
 
-    Returns the revenue table: partial sums of all micro-batches, added up.
+    Two append-only streams share the cleaning: on-time rows (store, day, amount) go to `on_time/`,
+    late rows with all their columns to `late/`. Both use the file sink, whose commit log makes
+    every micro-batch count once across restarts. Returns the revenue table aggregated from
+    `on_time/`.
     """
     out = output.rstrip("/")
-    stream = file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger)
-    cleaned = clean_rows(deduplicated(stream)).filter(F.col("transaction_date").isNotNull())
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        delay = F.datediff(utc_date("ingested_at"), F.col("transaction_date"))
-        marked = df.withColumn("_late", delay > F.lit(LATE_AFTER_DAYS))
-        marked.filter("_late").drop("_late").write.mode("overwrite").parquet(f"{out}/late/batch={batch_id}")
-        partial = marked.filter(~F.col("_late")).groupBy("store_id", "transaction_date").agg(
-            F.count(F.lit(1)).alias("transactions"), F.sum("total_spent").alias("revenue")
-        )
-        partial.write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
-
-    run_until_caught_up(cleaned.writeStream.foreachBatch(per_batch), checkpoint)
+    ckpt = checkpoint.rstrip("/")
+
+    def marked() -> DataFrame:
+        stream = file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger)
+        rows = clean_rows(deduplicated(stream)).filter(F.col("transaction_date").isNotNull())
+        return rows.withColumn("_late", F.datediff(utc_date("ingested_at"), F.col("transaction_date")) > F.lit(LATE_AFTER_DAYS))
+
+    on_time = marked().filter(~F.col("_late")).select("store_id", "transaction_date", "total_spent")
+    run_until_caught_up(on_time.writeStream.format("parquet").outputMode("append"), f"{ckpt}/on_time", f"{out}/on_time")
+    late = marked().filter(F.col("_late")).drop("_late")
+    run_until_caught_up(late.writeStream.format("parquet").outputMode("append"), f"{ckpt}/late", f"{out}/late")
     return store_daily_revenue_result(spark, out)
 
 
 def store_daily_revenue_result(spark: SparkSession, output: str) -> DataFrame:
-    partials = spark.read.parquet(f"{output.rstrip('/')}/partials")
-    return partials.groupBy("store_id", "transaction_date").agg(
-        F.sum("transactions").alias("transactions"), F.sum("revenue").alias("revenue")
+    rows = spark.read.parquet(f"{output.rstrip('/')}/on_time")
+    return rows.groupBy("store_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("total_spent").alias("revenue")
     )
 
 
@@ -144,31 +136,23 @@ def stream_quality_counts(
 ) -> DataFrame:
     """Per UTC load day: rows, rows with missing, unreadable or bad-date values, and files seen.
 
-    Micro-batches write counts per (load day, file); the result adds them up per day, so a file
-    spanning several batches is still counted once.
+    The stream appends one small flag row per raw row (load day, file, three flags) through the
+    file sink, which commits each micro-batch exactly once; the daily counts are aggregated from
+    that table, so a file spanning several batches is still counted once.
     """
     out = output.rstrip("/")
     flags = load_quality_flags(file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger))
-
-    def per_batch(df: DataFrame, batch_id: int) -> None:
-        df.groupBy("load_date", "source_file").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if("_missing").alias("missing_rows"),
-            F.count_if("_unreadable").alias("unreadable_rows"),
-            F.count_if("_bad_date").alias("bad_date_rows"),
-        ).write.mode("overwrite").parquet(f"{out}/partials/batch={batch_id}")
-
-    run_until_caught_up(flags.writeStream.foreachBatch(per_batch), checkpoint)
+    run_until_caught_up(flags.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out}/flags")
     return quality_counts_result(spark, out)
 
 
 def quality_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    partials = spark.read.parquet(f"{output.rstrip('/')}/partials")
-    return partials.groupBy("load_date").agg(
-        F.sum("rows").alias("rows"),
-        F.sum("missing_rows").alias("missing_rows"),
-        F.sum("unreadable_rows").alias("unreadable_rows"),
-        F.sum("bad_date_rows").alias("bad_date_rows"),
+    flags = spark.read.parquet(f"{output.rstrip('/')}/flags")
+    return flags.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if("_missing").alias("missing_rows"),
+        F.count_if("_unreadable").alias("unreadable_rows"),
+        F.count_if("_bad_date").alias("bad_date_rows"),
         F.count_distinct("source_file").alias("files"),
     )
 

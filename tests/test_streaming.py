@@ -49,7 +49,7 @@ def test_sales_streams_restart_with_other_batch_sizes(spark, sf001, tmp_path):
     assert_same_rows(q, SS.STREAM_QUALITY_COUNTS_SQL, sf001)
     assert_same_rows(sink, SS.STREAM_CLEAN_SALES_SQL, sf001)
     late = spark.read.parquet(run + "/rev/late")
-    assert late.count() > 0
+    assert late.count() > 0 and "item" in late.columns
 
 
 def test_postings_stream_restart(spark, sf001, tmp_path):
