@@ -5,14 +5,17 @@ appear once, so each micro-batch recomputes the cleaned rows of the duplicate gr
 Rows are spread over hash buckets of (title, company, rating): every duplicate group and every set
 of rows that collapse into one cleaned row share these values, so both stay inside one bucket.
 
-Per micro-batch the parsed rows are appended under `rows/batch=<id>/bucket=<b>`, the affected
-buckets (at most the bucket count) are re-cleaned from all their rows, and only those bucket
-partitions of `cleaned/` are replaced (dynamic partition overwrite). A replayed batch rewrites the
-same folders with the same content, so a restart neither loses nor repeats rows.
+Per micro-batch the parsed rows are appended under `rows/batch=<id>/attempt=<a>/bucket=<b>`, the
+affected buckets (at most the bucket count) are re-cleaned from all their rows, and only those
+bucket partitions of `cleaned/` are replaced (dynamic partition overwrite). A replayed batch adds
+identical rows, which change neither the widened bands nor the distinct result, and rewrites the
+same buckets with the same content, so a restart neither loses nor repeats rows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,11 +53,14 @@ def stream_clean_postings(
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn("bucket", posting_bucket())
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/rows/batch={batch_id}")
+        # Each attempt of a batch appends to a fresh folder; a replay only adds identical rows,
+        # which neither the min/max widening nor the final distinct can change.
+        attempt = f"a{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").partitionBy("bucket").parquet(f"{out}/rows/batch={batch_id}/attempt={attempt}")
         touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
         if not touched:
             return
-        history = spark.read.parquet(f"{out}/rows").filter(F.col("bucket").isin(touched)).drop("batch", "bucket")
+        history = spark.read.parquet(f"{out}/rows").filter(F.col("bucket").isin(touched)).drop("batch", "attempt", "bucket")
         (
             clean_bucket_rows(history)
             .write.mode("overwrite")

@@ -66,3 +66,15 @@ def test_postings_stream_restart(spark, sf001, tmp_path):
 
 def test_postings_stream_whole_table(spark, odd):
     assert_same_rows(PS.stream_clean_postings_job(spark, odd), J.CLEANED_POSTINGS_SQL, odd)
+
+
+def test_postings_stream_replayed_batches_change_nothing(spark, sf001, tmp_path):
+    src = tmp_path / "src"
+    src.mkdir()
+    names, put = _split_into_files(sf001, "job_postings.parquet", "scraped_at", str(src))
+    put(names)
+    run = str(tmp_path / "run")
+    PS.stream_clean_postings(spark, str(src), run + "/out", run + "/ck_first", max_files_per_trigger=4)
+    # A fresh checkpoint makes every batch run again into the same output, as after a lost commit.
+    again = PS.stream_clean_postings(spark, str(src), run + "/out", run + "/ck_second", max_files_per_trigger=6)
+    assert_same_rows(again, J.CLEANED_POSTINGS_SQL, sf001)
