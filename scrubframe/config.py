@@ -122,8 +122,6 @@ ROLE_RULES = (
     ("title", ("software", "developer"), "Software / Engineering"),
     ("title", ("manager", "director", "vp", "chief", "head", "officer", "executive"), "Executive / Management"),
 )
-DEFAULT_ROLE = None
-
 ROLE_LABELS = tuple(label for _, _, label in ROLE_RULES)
 
 # Tracked skills: (substring searched in the lower-cased description, name written in the list),

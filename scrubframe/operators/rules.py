@@ -30,11 +30,6 @@ def tag_keywords(text: Column, keywords: Sequence[tuple], separator: str) -> Col
     return F.nullif(F.concat_ws(separator, *found), F.lit(""))
 
 
-def keyword_array(text: Column, keywords: Sequence[tuple]) -> Column:
-    """Array of the names of all keywords found in the text, in keyword order."""
-    return F.array_compact(F.array(*[F.when(text.contains(needle), F.lit(name)) for needle, name in keywords]))
-
-
 def classify(df, rules: Sequence[tuple], fields: Mapping[str, Column], output: str, default: str | None = None):
     """Add a label column from ordered keyword rules (first match wins)."""
     return df.withColumn(output, compile_rules(rules, fields, default))

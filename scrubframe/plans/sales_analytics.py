@@ -50,19 +50,6 @@ RAW_COLUMNS = (
     "ingested_at",
 )
 
-KEYED_SALES_COLUMNS = (
-    "transaction_id",
-    "store_id",
-    "item",
-    "item_price",
-    "quantity",
-    "total_spent",
-    "payment_method",
-    "location",
-    "transaction_date",
-    "ingested_at",
-)
-
 # Sketch size (log2 of the register count) for distinct counts; 2^14 registers give about 0.8 %
 # relative standard error, so a 5 % bound is six standard errors away.
 DISTINCT_SKETCH_LG_K = 14

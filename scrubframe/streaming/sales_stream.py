@@ -28,20 +28,6 @@ DEDUP_WATERMARK = "1 day"
 # A row loaded more than this many days after its sales day is late.
 LATE_AFTER_DAYS = 7
 
-STREAM_SALES_COLUMNS = (
-    "transaction_id",
-    "store_id",
-    "item",
-    "item_price",
-    "quantity",
-    "total_spent",
-    "payment_method",
-    "location",
-    "transaction_date",
-    "source_file",
-    "ingested_at",
-)
-
 
 def deduplicated(stream: DataFrame) -> DataFrame:
     """Drop rows identical in every column (double loads), with state bounded by the watermark."""
