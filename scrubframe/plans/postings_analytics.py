@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubframe.config import NO_VALUE_OR_UNKNOWN, SKILL_NAMES, SKILL_SEPARATOR
-from scrubframe.functions import fold, is_token
+from scrubframe.functions import fold, is_token, utc_date
 from scrubframe.operators import parsing as P
 from scrubframe.operators.metrics import fold_groups
-from scrubframe.plans.postings import PARSED_POSTINGS_CTE_SQL, cleaned_postings, current_postings, with_company
+from scrubframe.plans.postings import PARSED_POSTINGS_CTE_SQL, cleaned_postings, current_postings, parse_postings, with_company
 from scrubframe.plans.sales_analytics import QUANTILE_ACCURACY, approx_distinct
 from scrubframe.plans.sales_quality import profile_text_columns
 from scrubframe.session import work_dir
@@ -336,3 +336,36 @@ SELECT posting_id, failed_checks FROM (
     FROM parsed_postings
 ) WHERE len(failed_checks) > 0
 """
+
+
+def posting_salary_by_month(raw: DataFrame) -> DataFrame:
+    """Per scrape month and job role: current postings and their average salary band.
+
+    Repeated scrapes count once (the latest scrape of each posting); means skip missing bounds.
+    """
+    current = current_postings(raw).select("posting_id")
+    parsed = parse_postings(raw).select(
+        "posting_id", F.date_format(utc_date("scraped_at"), "yyyy-MM").alias("month"), "job_role", "min_salary", "max_salary"
+    )
+    rows = parsed.join(current, "posting_id", "left_semi")
+    return rows.groupBy("month", "job_role").agg(
+        F.count(F.lit(1)).alias("postings"), F.avg("min_salary").alias("avg_min_salary"), F.avg("max_salary").alias("avg_max_salary")
+    )
+
+
+def posting_salary_by_month_job(spark, data_dir):
+    return posting_salary_by_month(read_job_postings(spark, data_dir))
+
+
+POSTING_SALARY_BY_MONTH_SQL = "WITH " + PARSED_POSTINGS_CTE_SQL + """,
+current AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY lower(rtrim(job_title, ' ')), lower(rtrim(company, ' ')), company_rating,
+            lower(rtrim(location, ' ')), lower(rtrim(headquarters, ' ')) ORDER BY scraped_at DESC, posting_id DESC) AS rn
+        FROM parsed_postings
+    ) WHERE rn = 1
+)
+SELECT strftime(scraped_at, '%Y-%m') AS month, job_role, COUNT(*) AS postings,
+    AVG(min_salary) AS avg_min_salary, AVG(max_salary) AS avg_max_salary
+FROM current GROUP BY 1, 2
+"""

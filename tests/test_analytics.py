@@ -39,6 +39,7 @@ CASES = [
     (PA.salary_by_skill_job, PA.SALARY_BY_SKILL_SQL),
     (PA.skill_demand_by_role_job, PA.SKILL_DEMAND_BY_ROLE_SQL),
     (PA.profile_postings_quality_job, PA.POSTINGS_QUALITY_PROFILE_SQL),
+    (PA.posting_salary_by_month_job, PA.POSTING_SALARY_BY_MONTH_SQL),
     (PA.validate_postings, PA.INVALID_POSTINGS_SQL),
 ]
 
