@@ -2,12 +2,14 @@
 
 import itertools
 import os
+import random
 import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from scrubframe.operators import components
 from scrubframe.operators.components import connected_components
 from scrubframe.operators.similarity import shingle_texts
 from scrubframe.plans import duplicates as D
@@ -80,11 +82,16 @@ def test_shingles_follow_python_split(spark):
     assert got == [_shingles(t) for t in texts]
 
 
-def test_connected_components_long_chain(spark):
-    edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (102, 101)], "src long, dst long")
+@pytest.mark.parametrize("order", ["falling", "random"])
+def test_connected_components_long_chain(spark, order, monkeypatch):
+    nodes = list(range(1000, 0, -1)) if order == "falling" else random.Random(3).sample(range(1, 1001), 1000)
+    rounds = []
+    step = components._keep_smallest
+    monkeypatch.setattr(components, "_keep_smallest", lambda edges: rounds.append(1) or step(edges))
+    edges = spark.createDataFrame([*zip(nodes, nodes[1:]), (2000, 2000), (2001, 2002), (None, 7)], "src long, dst long")
     got = {r.node: r.component for r in connected_components(edges).collect()}
-    assert all(got[i] == 0 for i in range(61))
-    assert got[100] == got[101] == got[102] == 100
+    assert got == {n: 1 for n in nodes} | {2000: 2000, 2001: 2001, 2002: 2001}
+    assert len(rounds) < 20
 
 
 def _company(c):
