@@ -1,0 +1,55 @@
+"""Token ids of whole texts, put together from the ids of their whitespace-separated chunks.
+
+The tokenizer drops white space and never joins text across it, so a text's ids are those of its
+chunks laid end to end. Each distinct chunk of a batch is encoded once.
+"""
+
+from __future__ import annotations
+
+import os
+from collections.abc import Callable, Iterator
+from pathlib import Path
+
+import pyarrow as pa
+import regex
+
+# Chunks remembered from batch to batch in one task.
+REMEMBERED = 400_000
+# Rows per output batch; a row holds all ids of a text.
+ROWS_OUT = 1_000
+
+# Characters that Python's split() takes for white space and the tokenizer doesn't.
+_SEPARATORS = regex.compile("[\x1c-\x1f]")
+_CHUNK = regex.compile(r"\S+")
+
+
+def tokenizer_file(path: str | None = None) -> str:
+    """The tokenizer's JSON text; by default `word_bpe_49k.json` in the folder that TOKENIZER_DIR names."""
+    return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).read_text(encoding="utf-8")
+
+
+def chunks(text: str) -> list[str]:
+    return _CHUNK.findall(text) if _SEPARATORS.search(text) else text.split()
+
+
+class ChunkCache:
+    """`encode_chunks` turns a list of distinct chunks into their ids as little-endian 32-bit integers."""
+
+    def __init__(self, encode_chunks: Callable[[list[str]], list[bytes]]):
+        self._encode_chunks = encode_chunks
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+        """`(first row, ids of each text from there)` for parts of a column; a null text has no ids."""
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        new: set[str] = set()
+        for text in texts:
+            new.update(chunks(text.as_py() or ""))
+        new -= self._known.keys()
+        ordered = list(new)
+        self._known.update(zip(ordered, self._encode_chunks(ordered)))
+        ids = self._known.__getitem__
+        for start in range(0, len(texts), ROWS_OUT):
+            part = texts.slice(start, ROWS_OUT).to_pylist()
+            yield start, [b"".join(map(ids, chunks(text or ""))) for text in part]
