@@ -11,16 +11,17 @@ that sorts first.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.llm.samples import bounded_sample
-from scrubframe.llm.tables import id_bucket, id_and_text, read_table
+from scrubframe.llm.tables import id_bucket, read_table
 
 BUCKETS = 1 << 15
 ORDERS = (1, 2, 3)
@@ -88,17 +89,15 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return LanguageModel(languages, priors, np.log((table + 0.5) / (table.sum(axis=0) + 0.5 * BUCKETS)))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`(doc_id, lang_pred, score)`: the likeliest language of each whole text and its probability."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+def language_column(model: LanguageModel, spark: SparkSession) -> Callable[[Column], Column]:
+    """A column function from text to a struct of its likeliest language `lang` and that one's probability `score`."""
+    shipped = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shipped.value.predict(t.as_py()) for t in batch.column("text")]
-            langs, scores = pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), langs, scores], names=["doc_id", "lang_pred", "score"])
+    @F.pandas_udf("lang string, score double")
+    def identify(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([shipped.value.predict(t) for t in texts], columns=["lang", "score"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, lang_pred string, score double")
+    return identify
 
 
 def held_out(doc_id: Column) -> Column:
@@ -110,4 +109,5 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_languages(docs.filter(~held_out(F.col("doc_id"))))
-    return identify_languages(docs, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), language_column(model, spark)(F.col("text")).alias("x"))
+    return found.select("doc_id", "held_out", F.col("x.lang").alias("lang_pred"), "x.score")

@@ -16,17 +16,18 @@ of both kinds nothing counts as an insult and threats alone decide. Texts are re
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.llm.samples import bounded_sample
-from scrubframe.llm.tables import id_and_text, id_bucket, read_table
+from scrubframe.llm.tables import id_bucket, read_table
 
 # Labelled rows of each kind that the model is fitted on.
 TRAINING_ROWS = 10_000
@@ -210,16 +211,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAIN
     return model
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """`(doc_id, score)`: how likely each whole text is to be marked toxic."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity_column(model: ToxicityModel, spark: SparkSession) -> Callable[[Column], Column]:
+    """A column function from text to how likely it is to be marked toxic."""
+    shipped = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [shipped.value.score(t.as_py()) for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        return texts.map(shipped.value.score).astype(float)
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, score double")
+    return score
 
 
 def held_out(doc_id: Column) -> Column:
@@ -232,5 +232,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels")
     model = fit_toxicity(docs, labels.filter(~held_out(F.col("doc_id"))))
-    scored = score_toxicity(docs, model)
+    scored = docs.select("doc_id", toxicity_column(model, spark)(F.col("text")).alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
