@@ -34,11 +34,13 @@ RULES = (
     ("block", "net/es/"),
     ("block", "net/fr/"),
 )
-BLOCKED_WORDS = ("adult", "bet", "betting", "casino", "gambling", "jackpot", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
+BLOCKED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "gambling", "jackpot", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
 # How often a listed word counts as seen, so that names are split at it even if no page uses it.
 LISTED_COUNT = 100
 LONGEST_WORD = 20
 SLOTS = 1 << 16
+# Added to every count; small, since most of the table's places stay unused.
+SMOOTHING = 0.001
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -155,7 +157,7 @@ def judge_urls(
     classes = rows.groupBy("host", "slots", unwanted.alias("unwanted")).count()
     pages_of = {r[0]: r[1] for r in classes.groupBy("unwanted").agg(F.sum("count")).collect()}
     seen = classes.select("unwanted", "count", F.explode("slots").alias("slot")).groupBy("slot", "unwanted").agg(F.sum("count").alias("n")).toPandas()
-    table = np.ones((2, SLOTS))
+    table = np.full((2, SLOTS), SMOOTHING)
     table[seen["unwanted"].to_numpy(dtype=int), seen["slot"].to_numpy(dtype=int)] += seen["n"].to_numpy(dtype=float)
     table /= table.sum(axis=1, keepdims=True)
     prior = log((pages_of.get(True, 0) + 1) / (pages_of.get(False, 0) + 1))
