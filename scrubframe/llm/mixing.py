@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubframe.llm.tables import read_table
+from scrubframe.llm.tables import join_lookup, read_table
 from scrubframe.session import checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -85,7 +85,7 @@ def mix_plan(sizes: DataFrame, weights: Sequence[float], share: float, max_epoch
         .agg(F.max(F.when(F.col("middle") <= F.col("rest"), F.col("hash"))).alias("last"), F.min("hash").alias("first"))
         .select(F.col("source").alias("s"), F.coalesce("last", F.col("first") - 1).alias("last_hash"))
     )
-    return plan.join(last, plan["source"].eqNullSafe(last["s"]), "left").drop("s", "rest")
+    return plan.join(last, plan["source"].eqNullSafe(last["s"]), "left").drop("s", "rest").checkpoint()
 
 
 def _slice():
@@ -111,9 +111,8 @@ def mix_sources(
         F.xxhash64(F.lit(seed), docs[id_col]).alias("hash"),
     )
     plan = mix_plan(rows.select("source", "size", "hash").checkpoint(), weights, share, max_epochs)
-    plan = plan.withColumnRenamed("source", "s")
     extra = F.when(F.col("hash") <= F.col("last_hash"), 1).otherwise(0)
-    return rows.join(plan, rows["source"].eqNullSafe(plan["s"]), "left").select(
+    return join_lookup(rows, plan, "source").select(
         "doc", "size", "source_size", "target", (F.col("whole") + extra).cast("int").alias("copies")
     )
 

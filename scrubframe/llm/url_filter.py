@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scrubframe.llm.tables import read_table
+from scrubframe.llm.tables import join_lookup, read_table
 from scrubframe.session import checkpoint_dir
 
 # Verdict and rule; a rule is a host, which also stands for its subdomains, and the start of a path.
@@ -150,7 +150,7 @@ def judge_urls(
 
     none = F.array().cast("array<string>")
     path_words = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "/0/"), "[^a-z0-9]+"), lambda w: w != "")
-    rows = urls.join(hosts, "host", "left").withColumn("host_words", F.coalesce("host_words", none))
+    rows = join_lookup(urls, hosts, "host").withColumn("host_words", F.coalesce("host_words", none))
     rows = rows.withColumn("slots", F.concat(_slot(F.col("host_words"), "host"), _slot(path_words, "path")))
 
     unwanted = F.arrays_overlap("host_words", F.array(*map(F.lit, blocked_words)))
