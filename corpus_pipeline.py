@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.llm import bpe, language, mixing, similarity_groups, toxicity
-from scrubframe.llm.tables import read_table
+from scrubframe.llm.tables import BROADCAST_ROWS, read_table
 from scrubframe.session import work_dir
 
 TOXIC_FROM = 0.3
@@ -34,7 +34,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
-    copies = similarity_groups.similarity_groups(docs).filter("doc_id != component_id").select("doc_id")
+    copies = similarity_groups.similarity_groups(docs).filter("doc_id != component_id").select("doc_id").checkpoint()
+    if copies.count() <= BROADCAST_ROWS:
+        copies = F.broadcast(copies)
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -1,6 +1,8 @@
 """Signature trees: find the pairs of sets in a group that could overlap enough.
 
-Each set is summarised by a bitmap (bit `shingle mod width`) and its size. Leaves are ordered by
+Each set is summarised by its size and a bitmap (bit `shingle mod width`) about as wide as the set is
+large. Widths are powers of two, so a wide bitmap folds to a narrower one. In the tree all are folded
+to `WIDTH`; pairs that pass are looked at once more in full width. Leaves are ordered by
 size and combined, a few at a time, into nodes that hold the OR of the bitmaps, the range of sizes
 and the smallest number of bits set below. The tree is walked against itself from the root: a pair
 of nodes is dropped when even the largest overlap its bitmaps and sizes allow is too small, or when
@@ -22,13 +24,28 @@ PAIRS_AT_ONCE = 20_000
 
 
 def signature(shingles: np.ndarray) -> bytes:
-    bits = np.zeros(WIDTH, dtype=np.uint8)
-    bits[shingles % np.uint64(WIDTH)] = 1
+    width = max(WIDTH, 1 << (len(shingles) - 1).bit_length())
+    bits = np.zeros(width, dtype=np.uint8)
+    bits[shingles % np.uint64(width)] = 1
     return np.packbits(bits).tobytes()
 
 
+def _folded(bitmap: bytes, width: int) -> np.ndarray:
+    return np.bitwise_or.reduce(np.frombuffer(bitmap, dtype=np.uint64).reshape(-1, width // 64), axis=0)
+
+
 def signatures(column: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(column), dtype=np.uint64).reshape(-1, WORDS)
+    narrow = [x if len(x) == WIDTH // 8 else _folded(x, WIDTH).tobytes() for x in column]
+    return np.frombuffer(b"".join(narrow), dtype=np.uint64).reshape(-1, WORDS)
+
+
+def possible_in_full(bitmap_a: bytes, size_a: int, bitmap_b: bytes, size_b: int, percent: int) -> bool:
+    """Judge one pair by its bitmaps at the width of the narrower one."""
+    width = 8 * min(len(bitmap_a), len(bitmap_b))
+    if width == WIDTH:
+        return True  # already judged at this width
+    a, b = (_folded(x, width)[None] for x in (bitmap_a, bitmap_b))
+    return bool(possible_pairs(a, np.array([size_a]), b, np.array([size_b]), percent)[0])
 
 
 def can_link(most_shared: np.ndarray, size_a: np.ndarray, size_b: np.ndarray, percent: int) -> np.ndarray:

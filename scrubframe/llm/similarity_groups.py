@@ -169,9 +169,11 @@ def _bitmaps_allow(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                bits_a, bits_b = (trees.signatures(batch.column(c).to_pylist()) for c in ("bits_a", "bits_b"))
+                maps_a, maps_b = (batch.column(c).to_pylist() for c in ("bits_a", "bits_b"))
                 size_a, size_b = (batch.column(c).to_numpy() for c in ("size_a", "size_b"))
-                keep = trees.possible_pairs(bits_a, size_a, bits_b, size_b, percent)
+                keep = trees.possible_pairs(trees.signatures(maps_a), size_a, trees.signatures(maps_b), size_b, percent)
+                for i in np.flatnonzero(keep).tolist():
+                    keep[i] = trees.possible_in_full(maps_a[i], int(size_a[i]), maps_b[i], int(size_b[i]), percent)
                 yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -199,11 +201,14 @@ def _tree_pairs(percent: int):
             return
         rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
         node, size, label = (rows.column(c).to_numpy() for c in ("node", "size", "label"))
-        bits = trees.signatures(rows.column("bits").to_pylist())
-        found: set[tuple[int, int]] = set()
-        for i, j in trees.similar_candidates(_group_numbers(rows), size, label, bits, percent):
-            found.update(zip(np.minimum(node[i], node[j]).tolist(), np.maximum(node[i], node[j]).tolist()))
-        a, b = ([p[k] for p in found] for k in (0, 1))
+        bitmaps = rows.column("bits").to_pylist()
+        found: dict[tuple[int, int], bool] = {}
+        for left, right in trees.similar_candidates(_group_numbers(rows), size, label, trees.signatures(bitmaps), percent):
+            for i, j in zip(left.tolist(), right.tolist()):
+                pair = (int(min(node[i], node[j])), int(max(node[i], node[j])))
+                if pair not in found:
+                    found[pair] = trees.possible_in_full(bitmaps[i], int(size[i]), bitmaps[j], int(size[j]), percent)
+        a, b = ([pair[k] for pair, possible in found.items() if possible] for k in (0, 1))
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
     return run
@@ -248,9 +253,15 @@ def similarity_groups(
     )
     bitmaps = nodes.select("node", "size", "bits")
 
+    # At the first shingle that two linked sets share, all earlier ones of either set are missing from
+    # the other. That bounds the sum of their places, so documents too far down the list are left out.
     at_shingle = Window.partitionBy("shingle")
     meetings = (
-        nodes.select("node", "size", F.explode("first").alias("shingle"))
+        nodes.select("node", "size", F.posexplode("first").alias("at", "shingle"))
+        .withColumn("late", F.col("at") - F.col("size") * ((100 - percent) / (100 + percent)))
+        .withColumn("earliest", F.min("late").over(at_shingle))
+        .filter(F.col("late") + F.col("earliest") <= 1e-6)
+        .drop("at", "late", "earliest")
         .withColumn("smallest", F.min("node").over(at_shingle))
         .withColumn("place", F.row_number().over(at_shingle.orderBy("size", "node")))
         .withColumn("members", F.count("*").over(at_shingle))
