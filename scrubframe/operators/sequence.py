@@ -10,8 +10,8 @@ range-partitioned on the sort key instead, so each bucket holds a contiguous sli
 3. Per bucket, a running sum over the row multiplicities gives numbers local to the bucket; the
    bucket totals (one row per bucket, bounded by the partition count) give each bucket's offset
    and are broadcast back.
-4. Each distinct row expands into its copies with consecutive numbers. Very large copy groups are
-   cut into chunks that are spread over tasks before expansion.
+4. Each distinct row expands into its copies with consecutive numbers. Large groups of copies were
+   cut into chunks before step 2, so their expansion is spread over tasks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ from scrubframe.session import checkpoint_dir
 
 # Copies expanded by one task at most; larger copy groups are split into chunks of this size.
 EXPANSION_CHUNK_ROWS = 1_000_000
+# Buckets are dealt to tasks by hash; with several per task the tasks come out even.
+BUCKETS_PER_TASK = 4
 
 
 def _sort_column(c: str | Column) -> Column:
@@ -45,9 +47,16 @@ def sequence_rows(
     checkpoint_dir(spark)
     columns = list(df.columns)
     keys = list(order_by) + [c for c in columns if c not in order_by]
-    n = num_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    distinct = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    n = num_buckets or BUCKETS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    chunk = F.lit(EXPANSION_CHUNK_ROWS)
+    distinct = (
+        df.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk))))
+        .withColumn("_copies", F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk))
+    )
+    keys.append("_chunk")
     bucketed = (
         distinct.repartitionByRange(n, *[_sort_column(k) for k in keys])
         .withColumn("_bucket", F.spark_partition_id())
@@ -68,19 +77,7 @@ def sequence_rows(
         .withColumn("_first", F.col("_offset") + F.col("_end") - F.col("_copies") + F.lit(1))
     )
 
-    largest = bucketed.agg(F.max("_copies")).first()[0] or 0
-    if largest > EXPANSION_CHUNK_ROWS:
-        chunk = F.lit(EXPANSION_CHUNK_ROWS)
-        numbered = (
-            numbered.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk))))
-            .repartition(n, "_bucket", "_chunk")
-            .withColumn("_lo", F.col("_first") + F.col("_chunk") * chunk)
-            .withColumn("_hi", F.least(F.col("_first") + F.col("_copies"), F.col("_lo") + chunk) - F.lit(1))
-        )
-    else:
-        numbered = numbered.withColumn("_lo", F.col("_first")).withColumn("_hi", F.col("_first") + F.col("_copies") - F.lit(1))
-
     return numbered.select(
-        F.explode(F.sequence(F.col("_lo").cast("long"), F.col("_hi").cast("long"))).alias(output),
+        F.explode(F.sequence(F.col("_first").cast("long"), (F.col("_first") + F.col("_copies") - F.lit(1)).cast("long"))).alias(output),
         *columns,
     )

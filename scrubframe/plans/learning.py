@@ -25,7 +25,7 @@ from scrubframe.functions import fold, is_token, read_iso_date
 from scrubframe.operators.cleaning import impute_sales
 from scrubframe.operators.metrics import month_index
 from scrubframe.plans.postings import parse_postings
-from scrubframe.plans.sales_analytics import keyed_sales, latest_transaction_versions
+from scrubframe.plans.sales_analytics import clean_keyed_rows, latest_transaction_versions
 from scrubframe.sources import read_cafe_transactions, read_job_postings
 
 # --- missing café items -------------------------------------------------------------------------
@@ -242,8 +242,6 @@ def _mae(pred: DataFrame, truth: DataFrame) -> float:
 # A richer salary model must lower the cross-validated error by this fraction to replace group means.
 SALARY_MIN_GAIN = 0.05
 SALARY_FOLDS = 5
-# Folds held out in turn during model choice (each fold is a fifth of the training rows).
-SALARY_VALIDATION_FOLDS = 2
 
 
 def group_mean_model(train: DataFrame) -> DataFrame:
@@ -263,7 +261,7 @@ def choose_salary_model(train: DataFrame) -> str:
     of the training rows; a richer model must win clearly to be chosen."""
     fold_of = F.pmod(F.xxhash64("posting_id"), F.lit(SALARY_FOLDS))
     scored = None
-    for k in range(SALARY_VALIDATION_FOLDS):
+    for k in range(SALARY_FOLDS):
         fit, valid = train.filter(fold_of != k), train.filter(fold_of == k)
         model = fit_salary_model(fit)
         truth = valid.select("posting_id", "max_salary")
@@ -278,7 +276,7 @@ def choose_salary_model(train: DataFrame) -> str:
             scored = err if scored is None else scored.unionByName(err)
     errors = {r.name: r.mae for r in scored.groupBy("name").agg(F.avg("err").alias("mae")).collect()}
     best = "means"
-    for name in ("medians", "adjusted"):
+    for name in ("medians", "adjusted") if errors else ():
         if errors[name] < errors[best] * (1 - SALARY_MIN_GAIN):
             best = name
     return best
@@ -386,7 +384,6 @@ def forecast_revenue(history: DataFrame, horizon: int = FORECAST_MONTHS) -> Data
         F.avg("revenue").alias("my"),
         F.covar_pop("t", "revenue").alias("cov"),
         F.var_pop("t").alias("var"),
-        F.max("t").alias("last_t"),
     ).withColumn("slope", F.when(F.col("var") > 0, F.col("cov") / F.col("var")).otherwise(F.lit(0.0)))
     fitted = history.join(fit, "store_id").withColumn(
         "trend", F.col("my") + F.col("slope") * (F.col("t") - F.col("mt"))
@@ -396,8 +393,10 @@ def forecast_revenue(history: DataFrame, horizon: int = FORECAST_MONTHS) -> Data
         .groupBy((F.col("t") % 12).alias("moy"))
         .agg((F.sum("revenue") / F.sum("trend")).alias("index"))
     )
-    steps = fit.select("store_id", "n", "mt", "my", "slope", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "last_t")
-    future = steps.withColumn("t", F.col("last_t") + F.col("h")).withColumn("moy", F.col("t") % 12)
+    # All stores are forecast from the chain's last month on, also those that stopped selling earlier.
+    last = history.agg(F.max("t")).first()[0] or 0
+    steps = fit.select("store_id", "n", "mt", "my", "slope", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    future = steps.withColumn("t", F.lit(last) + F.col("h")).withColumn("moy", F.col("t") % 12)
     out = future.join(F.broadcast(season), "moy", "left").withColumn(
         "forecast", F.greatest(F.lit(0.0), (F.col("my") + F.col("slope") * (F.col("t") - F.col("mt"))) * F.coalesce(F.col("index"), F.lit(1.0)))
     )
@@ -406,4 +405,7 @@ def forecast_revenue(history: DataFrame, horizon: int = FORECAST_MONTHS) -> Data
 
 
 def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecast_revenue(store_month_history(keyed_sales(read_cafe_transactions(spark, data_dir))))
+    """Forecast from dated sales alone: cleaning gives undated rows a stand-in date, which is no history."""
+    raw = read_cafe_transactions(spark, data_dir)
+    dated = latest_transaction_versions(raw).filter(read_iso_date("transaction_date").isNotNull())
+    return forecast_revenue(store_month_history(clean_keyed_rows(dated)))

@@ -175,17 +175,17 @@ def run_cafe_reports(
     """Clean raw café rows once, store them, and build all four reports from the stored table.
 
     Writes `sales`, `monthly_report`, `location_report`, `payment_report` and `item_report` under
-    `output_dir` and returns the item report in report order. Everything is first written to a
-    staging folder and moved into place only after all outputs succeeded, so a failed run leaves
-    no partial report visible. Existing outputs make the run fail unless `replace` is set; replaced
-    outputs are moved aside to `_replaced-<run>/`, never deleted.
+    `output_dir` and returns the item report in report order. Everything is written to a staging
+    folder beside `output_dir`, which becomes `output_dir` by one rename after all outputs
+    succeeded. Existing outputs make the run fail unless `replace` is set; the old folder is then
+    kept as `<output_dir>-replaced-<run>`, and put back if the new one can't take its place.
     """
     out = (output_dir or work_dir(spark, "cafe_reports")).rstrip("/")
     existing = [name for name in REPORT_OUTPUTS if path_exists(spark, f"{out}/{name}")]
     if existing and not replace:
         raise FileExistsError(f"outputs already exist under {out}: {', '.join(existing)}")
     run = uuid.uuid4().hex[:12]
-    staging = f"{out}/_staging-{run}"
+    staging = f"{out}-staging-{run}"
     raw = read_cafe_transactions(spark, data_dir)
     create_table(conform_sales(clean_sales(raw)), f"{staging}/sales")
     sales = spark.read.parquet(f"{staging}/sales")
@@ -193,10 +193,15 @@ def run_cafe_reports(
     create_table(report_location_mix(sales), f"{staging}/location_report")
     create_table(report_payment_mix(sales), f"{staging}/payment_report")
     create_table(report_item_contribution(sales), f"{staging}/item_report")
-    for name in REPORT_OUTPUTS:
-        if path_exists(spark, f"{out}/{name}"):
-            move_path(spark, f"{out}/{name}", f"{out}/_replaced-{run}/{name}")
-        move_path(spark, f"{staging}/{name}", f"{out}/{name}")
+    replaced = f"{out}-replaced-{run}" if path_exists(spark, out) else None
+    if replaced:
+        move_path(spark, out, replaced)
+    try:
+        move_path(spark, staging, out)
+    except Exception:
+        if replaced:
+            move_path(spark, replaced, out)
+        raise
     return spark.read.parquet(f"{out}/item_report").orderBy(F.desc("item_total_sales"), F.asc_nulls_last("item"))
 
 

@@ -21,6 +21,7 @@ from scrubframe.operators.versions import latest_versions, merge_latest
 from scrubframe.plans.sales import cleaned_sales_cte
 from scrubframe.session import work_dir
 from scrubframe.sources import read_cafe_transactions
+from scrubframe.sources.tables import path_exists
 
 # Order that decides which delivered version of a transaction is the latest.
 VERSION_ORDER = (
@@ -88,9 +89,9 @@ class KeyedSalesTable:
     """Daily deliveries merged into a table keyed by transaction id, newest version winning.
 
     Layout under `path`: `snapshots/<id>/` holds complete versions of the raw latest rows and
-    `applied/` the log of applied batch days with the snapshot each application produced. A batch
-    day already in the log is skipped, so re-running a delivery changes nothing; the merge rule
-    makes the result independent of the order in which days arrive. Several pending days can be
+    `applied/` a record of merged batch days with the snapshot each merge produced. Every delivered
+    row is merged, also for a day that came before; the newest version of an id wins, so repeating
+    a delivery changes nothing and the order of deliveries does not matter. Several days can be
     merged in one job, which equals applying them one after another.
     """
 
@@ -99,10 +100,8 @@ class KeyedSalesTable:
         self.path = path.rstrip("/")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/applied")
-        except Exception:
-            return None
+        path = f"{self.path}/applied"
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def last_applied(self) -> tuple[str | None, str | None]:
         """(latest batch day applied, snapshot holding the current table)."""
@@ -121,11 +120,9 @@ class KeyedSalesTable:
         return self.spark.read.parquet(f"{self.path}/snapshots/{snapshot}")
 
     def merge(self, deliveries: DataFrame) -> int:
-        """Merge all not yet applied batch days of `deliveries` (raw rows); returns days applied."""
-        batches = deliveries.select(*RAW_COLUMNS).withColumn("batch_day", utc_date("ingested_at"))
+        """Merge all rows of `deliveries` (raw rows); returns the number of batch days among them."""
         log = self._log()
-        pending = batches if log is None else batches.join(log.select("batch_day").distinct(), "batch_day", "left_anti")
-        pending = pending.persist()
+        pending = deliveries.select(*RAW_COLUMNS).withColumn("batch_day", utc_date("ingested_at")).persist()
         try:
             days = pending.select("batch_day").distinct()
             n_days = days.count()

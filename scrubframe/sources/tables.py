@@ -80,33 +80,16 @@ def scan_table(spark: SparkSession, name_or_path: str, data_dir: str | None = No
     return spark.table(name_or_path)
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the default parallelism if it has fewer partitions.
-
-    Large inputs already have many more file splits than cores, so this adds no shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_cafe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, "cafe_transactions", data_dir)
 
 
 def read_job_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw postings, spread over the cluster when the files give fewer splits than cores.
-
-    Posting parsing is CPU-bound (regular expressions and many substring rules per row); a small
-    table stored as a single row group would otherwise be parsed by one task.
-    """
-    return ensure_parallelism(scan_table(spark, "job_postings", data_dir))
+    return scan_table(spark, "job_postings", data_dir)
 
 
 def read_cafe_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw export lines, spread over the cluster when the files give fewer splits than cores."""
-    return ensure_parallelism(scan_table(spark, "cafe_csv_lines", data_dir))
+    return scan_table(spark, "cafe_csv_lines", data_dir)
 
 
 def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -132,6 +115,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a folder, as the file system that holds it says."""
+    fs, p = _filesystem(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def move_path(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder on the cluster file system (creating the target's parent)."""
     fs, src = _filesystem(spark, source)

@@ -1,14 +1,11 @@
 """Streaming café jobs: continuous cleaning, daily store revenue with late rows set aside, and load
 monitoring.
 
-Raw rows arrive as files in load (`ingested_at`) order. Exact double loads are dropped by a
-streaming de-duplication whose state is bounded by a watermark on `ingested_at`: a copy carries
-the same load time as its original, so state older than the watermark can be evicted safely.
-
-All sinks are Structured Streaming file sinks: append-only, with a commit log that makes every
-micro-batch count exactly once across failures and restarts, and nothing is ever deleted. The
-aggregating jobs append compact per-row facts and aggregate them when the result is read. All
-progress and state live in the checkpoint folder, so a stopped job resumes where it left off.
+Raw rows arrive as files, roughly in load order. Exact double loads are dropped by comparing each
+micro-batch with what is stored for the same load months: a copy carries the load time of its original,
+so the comparison reads a few partitions and finds copies however late they come. No row is dropped
+for arriving late. All progress lives in the checkpoint folder; a stopped job resumes where it left
+off, and a batch that runs again changes nothing.
 """
 
 from __future__ import annotations
@@ -21,17 +18,16 @@ from scrubframe.functions import is_token, read_double, read_iso_date, utc_date
 from scrubframe.operators.cleaning import impute_sales
 from scrubframe.session import work_dir
 from scrubframe.sources import CAFE_TRANSACTIONS_SCHEMA, table_path
-from scrubframe.streaming.sources import file_stream, run_until_caught_up
+from scrubframe.streaming.sources import append_new_rows, file_stream, run_until_caught_up
 
-# How far load times may run out of order within the feed before de-duplication state is evicted.
-DEDUP_WATERMARK = "1 day"
 # A row loaded more than this many days after its sales day is late.
 LATE_AFTER_DAYS = 7
 
 
-def deduplicated(stream: DataFrame) -> DataFrame:
-    """Drop rows identical in every column (double loads), with state bounded by the watermark."""
-    return stream.withWatermark("ingested_at", DEDUP_WATERMARK).dropDuplicates(list(CAFE_TRANSACTIONS_SCHEMA.fieldNames()))
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add the UTC load month and a digest of all columns, equal for rows that are exact copies."""
+    values = F.to_json(F.array(*(F.col(c).cast("string") for c in CAFE_TRANSACTIONS_SCHEMA.fieldNames())))
+    return rows.withColumns({"row_key": F.sha2(values, 256), "load_month": F.date_format(utc_date("ingested_at"), "yyyyMM").cast("int")})
 
 
 def clean_rows(rows: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
@@ -48,51 +44,42 @@ def clean_rows(rows: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
         read_iso_date("new_transaction_date").alias("transaction_date"),
         "source_file",
         "ingested_at",
+        *(c for c in ("row_key", "load_month") if c in rows.columns),
     )
 
 
 def stream_clean_sales(
     spark: SparkSession, source: str, sink: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Clean raw rows as they arrive and append them to a Parquet sink table.
+    """Clean raw rows as they arrive and append them to a Parquet sink table, partitioned by load month.
 
-    The file sink commits each micro-batch through its metadata log, so a restarted job neither
-    loses nor repeats rows. Returns the sink table.
+    Returns the sink table without the columns that only serve to recognise copies.
     """
-    stream = file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger)
-    cleaned = clean_rows(deduplicated(stream))
-    run_until_caught_up(cleaned.writeStream.format("parquet").outputMode("append"), checkpoint, sink)
-    return spark.read.parquet(sink)
+    cleaned = clean_rows(with_row_key(file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger)))
+    writer = cleaned.writeStream.foreachBatch(lambda batch, _: append_new_rows(batch, sink, "row_key", "load_month", ["load_month"]))
+    run_until_caught_up(writer, checkpoint)
+    return spark.read.parquet(sink).drop("row_key", "load_month")
 
 
 def stream_store_daily_revenue(
     spark: SparkSession, source: str, output: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Revenue per store and sales day from on-time rows; rows more than 7 days late go to `late/`.
+    """Revenue per store and sales day from on-time rows; rows more than 7 days late are set aside.
 
-    Two append-only streams share the cleaning: on-time rows (store, day, amount) go to `on_time/`,
-    late rows with all their columns to `late/`. Both use the file sink, whose commit log makes
-    every micro-batch count once across restarts. Returns the revenue table aggregated from
-    `on_time/`.
+    One pass writes both: dated rows are stored under `output`, on-time ones in its `late=false` and
+    late ones, with all their columns, in its `late=true` partitions. Returns the revenue table.
     """
-    out = output.rstrip("/")
-    ckpt = checkpoint.rstrip("/")
-
-    def marked() -> DataFrame:
-        stream = file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger)
-        rows = clean_rows(deduplicated(stream)).filter(F.col("transaction_date").isNotNull())
-        return rows.withColumn("_late", F.datediff(utc_date("ingested_at"), F.col("transaction_date")) > F.lit(LATE_AFTER_DAYS))
-
-    on_time = marked().filter(~F.col("_late")).select("store_id", "transaction_date", "total_spent")
-    run_until_caught_up(on_time.writeStream.format("parquet").outputMode("append"), f"{ckpt}/on_time", f"{out}/on_time")
-    late = marked().filter(F.col("_late")).drop("_late")
-    run_until_caught_up(late.writeStream.format("parquet").outputMode("append"), f"{ckpt}/late", f"{out}/late")
-    return store_daily_revenue_result(spark, out)
+    stream = with_row_key(file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger))
+    dated = clean_rows(stream).filter(F.col("transaction_date").isNotNull())
+    marked = dated.withColumn("late", F.datediff(utc_date("ingested_at"), F.col("transaction_date")) > F.lit(LATE_AFTER_DAYS))
+    writer = marked.writeStream.foreachBatch(lambda batch, _: append_new_rows(batch, output, "row_key", "load_month", ["late", "load_month"]))
+    run_until_caught_up(writer, checkpoint)
+    return store_daily_revenue_result(spark, output)
 
 
 def store_daily_revenue_result(spark: SparkSession, output: str) -> DataFrame:
-    rows = spark.read.parquet(f"{output.rstrip('/')}/on_time")
-    return rows.groupBy("store_id", "transaction_date").agg(
+    on_time = spark.read.parquet(output).filter(~F.col("late").cast("boolean"))
+    return on_time.groupBy("store_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("total_spent").alias("revenue")
     )
 

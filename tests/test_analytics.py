@@ -124,9 +124,18 @@ def test_keyed_table_batches_in_any_order_and_twice(spark, sf001, tmp_path):
     # Later deliveries first, then earlier ones, then a repeat: the result must not change.
     assert table.merge(raw.filter(day >= F.lit(cut2))) > 0
     table.merge(raw.filter(day < F.lit(cut1)))
-    before = table.last_applied()
-    assert table.merge(raw.filter(day < F.lit(cut1))) == 0
-    assert table.last_applied() == before
+    table.merge(raw.filter(day < F.lit(cut1)))
     table.merge(raw.filter((day >= F.lit(cut1)) & (day < F.lit(cut2))))
     table.merge(raw)
     assert_same_rows(table.table(), SA.UPSERTED_SALES_SQL, sf001)
+
+
+def test_keyed_table_takes_a_day_in_two_deliveries(spark, sf001, tmp_path):
+    day = read_cafe_transactions(spark, sf001).filter(F.to_date("ingested_at") == F.lit("2024-03-05"))
+    first = day.filter(F.pmod(F.xxhash64("transaction_id", "ingested_at"), F.lit(2)) == 0)
+    second = day.exceptAll(first)
+    table = SA.KeyedSalesTable(spark, str(tmp_path / "keyed"))
+    for delivery in (first, second, second, first):
+        table.merge(delivery)
+    assert first.count() and second.count()
+    assert sorted(table.table().collect()) == sorted(SA.keyed_sales(day).collect())

@@ -144,7 +144,7 @@ def test_item_report_order_null_last(spark):
     assert got == [("Tea", "60 %"), ("Cake", "20 %"), (None, "20 %")]
 
 
-def test_run_cafe_reports_refuses_existing_output(spark, sf001, tmp_path):
+def test_run_cafe_reports_replaces_all_or_nothing(spark, sf001, tmp_path, monkeypatch):
     out = str(tmp_path / "reports")
     items = S.run_cafe_reports(spark, sf001, out)
     assert_same_rows(items, S.ITEM_CONTRIBUTION_REPORT_SQL, sf001, ordered=True)
@@ -154,7 +154,20 @@ def test_run_cafe_reports_refuses_existing_output(spark, sf001, tmp_path):
     again = S.run_cafe_reports(spark, sf001, out, replace=True)
     assert_same_rows(again, S.ITEM_CONTRIBUTION_REPORT_SQL, sf001, ordered=True)
     assert (tmp_path / "reports" / "location_report").is_dir()
-    assert any(p.name.startswith("_replaced-") for p in (tmp_path / "reports").iterdir())
+    assert any(p.name.startswith("reports-replaced-") for p in tmp_path.iterdir())
+
+    move, tried = S.move_path, []
+
+    def fails_once(spark, source, target):
+        if "-staging-" in source and not tried:
+            tried.append(source)
+            raise OSError("could not move")
+        move(spark, source, target)
+
+    monkeypatch.setattr(S, "move_path", fails_once)
+    with pytest.raises(OSError):
+        S.run_cafe_reports(spark, sf001, out, replace=True)
+    assert {p.name for p in (tmp_path / "reports").iterdir()} == set(S.REPORT_OUTPUTS)
 
 
 def test_run_cafe_reports_failure_leaves_no_report(spark, sf001, tmp_path, monkeypatch):

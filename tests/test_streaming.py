@@ -48,10 +48,23 @@ def test_sales_streams_restart_with_other_batch_sizes(spark, sf001, tmp_path):
     assert_same_rows(rev, SS.STREAM_STORE_DAILY_REVENUE_SQL, sf001)
     assert_same_rows(q, SS.STREAM_QUALITY_COUNTS_SQL, sf001)
     assert_same_rows(sink, SS.STREAM_CLEAN_SALES_SQL, sf001)
-    late = spark.read.parquet(run + "/rev/late")
+    late = spark.read.parquet(run + "/rev/late=true")
     assert late.count() > 0 and "item" in late.columns
 
 
+def test_sales_streams_keep_files_that_arrive_weeks_late(spark, sf001, tmp_path):
+    src = tmp_path / "raw.parquet"  # a folder table
+    src.mkdir()
+    names, put = _split_into_files(sf001, "cafe_transactions.parquet", "ingested_at", str(src))
+    run = str(tmp_path / "run")
+    for part in (names[20:], names[:20]):
+        put(part)
+        sink = SS.stream_clean_sales(spark, str(src), run + "/sink", run + "/sink_ck", max_files_per_trigger=6)
+        revenue = SS.stream_store_daily_revenue(spark, str(src), run + "/rev", run + "/rev_ck", max_files_per_trigger=10)
+    assert_same_rows(sink, SS.STREAM_CLEAN_SALES_SQL, sf001)
+    assert_same_rows(revenue, SS.STREAM_STORE_DAILY_REVENUE_SQL, sf001)
+
+
 def test_postings_stream_restart(spark, sf001, tmp_path):
     src = tmp_path / "src"
     src.mkdir()
