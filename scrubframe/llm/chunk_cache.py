@@ -14,7 +14,9 @@ import pyarrow as pa
 import regex
 
 # Chunks remembered from batch to batch in one task.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+# Rows whose new chunks are encoded together.
+ROWS_AT_ONCE = 2_500
 # Rows per output batch; a row holds all ids of a text.
 ROWS_OUT = 1_000
 
@@ -41,6 +43,11 @@ class ChunkCache:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         """`(first row, ids of each text from there)` for parts of a column; a null text has no ids."""
+        for start in range(0, len(texts), ROWS_AT_ONCE):
+            for after, ids in self._encode_part(texts.slice(start, ROWS_AT_ONCE)):
+                yield start + after, ids
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         if len(self._known) > REMEMBERED:
             self._known.clear()
         new: set[str] = set()
