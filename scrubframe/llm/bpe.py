@@ -17,12 +17,10 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from scrubframe.llm.chunk_cache import ROWS_OUT, ChunkCache, tokenizer_file
+from scrubframe.llm.word_cache import ROWS_OUT, WordCache, WordSplitter, byte_symbols, tokenizer_file
 from scrubframe.llm.tables import id_and_text, read_table
 
 _BREAK = -1
@@ -30,66 +28,26 @@ _JOINED = -2
 _SHIFT = 20
 # Words indexed together; an index of this size stays in the processor's cache.
 WORDS_AT_ONCE = 10_000
-# Below this, all characters are composed Latin letters and signs that every Unicode version treats alike.
-_FIRST_UNSURE = "\u0180"
-
-
-def _byte_symbols() -> list[str]:
-    """The character that stands for each byte: itself if printable, else the next one from U+0100 on."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in printable else chr(next(others)) for b in range(256)]
 
 
 class PairIndexEncoder:
-    """Encodes chunks of text that hold no white space."""
+    """Encodes words that `WordSplitter` made."""
 
     def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
-        model, steps = spec["model"], spec["pre_tokenizer"]["pretokenizers"]
-        kinds = [n["type"] for n in spec["normalizer"]["normalizers"]]
-        if model["type"] != "BPE" or kinds != ["NFC", "Replace", "Lowercase"] or [s["type"] for s in steps] != ["Split", "ByteLevel"]:
-            raise ValueError("only byte-level BPE tokenizers that lower-case and drop white space are supported")
+        model = json.loads(tokenizer_json)["model"]
         vocabulary, suffix = model["vocab"], model["end_of_word_suffix"] or ""
-        self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self._at_special = regex.compile("(" + "|".join(map(regex.escape, self._special)) + ")")
-        self._word = regex.compile(steps[0]["pattern"]["Regex"])
-        self._library = Tokenizer.from_str(tokenizer_json)
-        self._byte = {c: b for b, c in enumerate(_byte_symbols())}
-        self._inner = [vocabulary[c] for c in _byte_symbols()]
-        self._last = [vocabulary[c + suffix] for c in _byte_symbols()]
+        self._inner = [vocabulary[c] for c in byte_symbols()]
+        self._last = [vocabulary[c + suffix] for c in byte_symbols()]
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self._pairs = [(vocabulary[a], vocabulary[b]) for a, b in merges]
         self._joined = [vocabulary[a + b] for a, b in merges]
         self._rank = {a << _SHIFT | b: rank for rank, (a, b) in reversed(list(enumerate(self._pairs)))}
 
-    def encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        split = [self._words(c) for c in chunks]
-        distinct = list({w for words in split for w in words if isinstance(w, str)})
-        ids: dict[str | int, bytes] = {}
-        for i in range(0, len(distinct), WORDS_AT_ONCE):
-            part = distinct[i : i + WORDS_AT_ONCE]
-            ids.update(zip(part, self.encode_words(part)))
-        ids.update((i, i.to_bytes(4, "little")) for i in self._special.values())
-        return [b"".join(map(ids.__getitem__, words)) for words in split]
-
-    def _words(self, chunk: str) -> list[str | int]:
-        """Words of a chunk in the order they stand; special tokens as their ids."""
-        if "<" not in chunk or not self._at_special.search(chunk):
-            return self._plain_words(chunk)
-        out: list[str | int] = []
-        for part in self._at_special.split(chunk):
-            out.extend([self._special[part]] if part in self._special else self._plain_words(part))
-        return out
-
-    def _plain_words(self, text: str) -> list[str]:
-        if text.isascii() or max(text) < _FIRST_UNSURE:
-            return self._word.findall(text.lower())
-        # Classes, cases and compositions of other characters depend on the library's Unicode version.
-        words = self._library.pre_tokenizer.pre_tokenize_str(self._library.normalizer.normalize_str(text))
-        return [bytes(map(self._byte.__getitem__, word)).decode() for word, _ in words]
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            yield from self._encode_together(words[i : i + WORDS_AT_ONCE])
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
         symbols = [_BREAK]
         for word in words:
             data = word.encode()
@@ -146,7 +104,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "do
     tokenizer = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = ChunkCache(PairIndexEncoder(tokenizer.value).encode_chunks)
+        cache = WordCache(WordSplitter(tokenizer.value), PairIndexEncoder(tokenizer.value).encode)
         for batch in batches:
             for start, ids in cache.encode(batch.column("text")):
                 rows = batch.column("doc_id").slice(start, len(ids))

@@ -14,11 +14,10 @@ import numpy as np
 ROUNDS = 6
 # A pair gets a rule if it can be replaced this often in a block.
 LEAST_USES = 16
-_SLOTS = 1 << 20
-
-
-def _slot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return ((a.astype(np.uint32) * np.uint32(0x9E3779B1)) ^ (b.astype(np.uint32) * np.uint32(0x85EBCA6B))) >> np.uint32(12)
+_SLOT_BITS = 20
+_SLOTS = 1 << _SLOT_BITS
+# An odd factor that spreads pairs over the slots.
+_SPREAD = np.int64(0x1E3779B97F4A7C15)
 
 
 @dataclass
@@ -64,36 +63,42 @@ class Grammar:
         return self.expand(self.symbols[first:last])[start - before : stop - before]
 
 
+def _frequent_pairs(x: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of pairs that occur `LEAST_USES` times, their slots in a count table, and the table's pairs."""
+    pair = x[:-1] << 32 | x[1:]
+    slot = (pair * _SPREAD) >> (64 - _SLOT_BITS) & (_SLOTS - 1)
+    # A slot used seldom holds no frequent pair, which settles most positions at once.
+    at = np.flatnonzero((np.bincount(slot, minlength=_SLOTS) >= LEAST_USES)[slot] & (x[:-1] != end_id))
+    slot, pair = slot[at], pair[at]
+    # One pair speaks for each slot; others that fall on it wait for a later round.
+    speaker = np.zeros(_SLOTS, dtype=np.int64)
+    speaker[slot] = pair
+    own = speaker[slot] == pair
+    return at[own], slot[own], speaker
+
+
 def compress(ids: np.ndarray, terminals: int, end_id: int) -> Grammar:
     """Build a grammar for `ids` (all below `terminals`). No rule reaches past an `end_id`."""
-    x, rules = ids.astype(np.int64), []
+    x, rules, next_symbol = ids.astype(np.int64), [], terminals
     for _ in range(ROUNDS):
         if len(x) < 2:
             break
-        a, b = x[:-1], x[1:]
-        slot = _slot(a, b).astype(np.int64)
-        # One pair speaks for each slot of the count table; others that fall on it wait for a later round.
-        speaker = np.zeros(_SLOTS, dtype=np.int64)
-        speaker[slot] = np.arange(len(slot))
-        own = (a[speaker[slot]] == a) & (b[speaker[slot]] == b) & (a != end_id)
-        uses = np.bincount(slot[own], minlength=_SLOTS)
-        gain = np.where(own, uses[slot], 0)
-        gain[gain < LEAST_USES] = 0
-        chosen = gain > 0
-        chosen[1:] &= gain[1:] > gain[:-1]
-        chosen[:-1] &= gain[:-1] >= gain[1:]
-        uses = np.bincount(slot[chosen], minlength=_SLOTS)
-        kept = np.flatnonzero(uses >= LEAST_USES)
+        at, slot, speaker = _frequent_pairs(x, end_id)
+        uses = np.bincount(slot, minlength=_SLOTS)[slot]
+        # Of overlapping pairs the more frequent one is replaced, of equally frequent ones the first.
+        around = np.zeros(len(x) + 1, dtype=np.int64)
+        around[at + 1] = uses
+        chosen = (uses >= LEAST_USES) & (uses > around[at]) & (uses >= around[at + 2])
+        at, slot = at[chosen], slot[chosen]
+        kept = np.flatnonzero(np.bincount(slot, minlength=_SLOTS) >= LEAST_USES)
         if not len(kept):
             break
         symbol = np.full(_SLOTS, -1, dtype=np.int64)
-        symbol[kept] = terminals + sum(map(len, rules)) + np.arange(len(kept))
-        at = np.flatnonzero(chosen)
-        at = at[symbol[slot[at]] >= 0]
-        rules.append(np.stack([a[speaker[kept]], b[speaker[kept]]], axis=1))
-        x = x.copy()
-        x[at] = symbol[slot[at]]
-        stays = np.ones(len(x), dtype=bool)
-        stays[at + 1] = False
-        x = x[stays]
+        symbol[kept] = next_symbol + np.arange(len(kept))
+        next_symbol += len(kept)
+        new = symbol[slot]
+        at, new = at[new >= 0], new[new >= 0]
+        rules.append(np.stack([speaker[kept] >> 32, speaker[kept] & 0xFFFFFFFF], axis=1))
+        x[at] = new
+        x = np.delete(x, at + 1)
     return Grammar(terminals, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), x)

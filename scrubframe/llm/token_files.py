@@ -10,6 +10,7 @@ first. Documents that share an id keep a row each. A document longer than a bloc
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -20,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scrubframe.llm.chunk_cache import ROWS_OUT, ChunkCache, tokenizer_file
+from scrubframe.llm.word_cache import ROWS_OUT, WordCache, WordSplitter, tokenizer_file
 from scrubframe.llm.grammar import Grammar, compress
 from scrubframe.llm.tables import id_and_text, read_table
 from scrubframe.session import work_dir
 
 END_ID = 2
 BLOCK_IDS = 1_000_000
+# Words encoded in one call of the library.
+WORDS_AT_ONCE = 10_000
 
 _SCHEMA = pa.schema(
     [
@@ -41,15 +44,28 @@ _SCHEMA = pa.schema(
 )
 
 
-def _encode_chunks(tokenizer: Tokenizer, chunks: list[str]) -> list[bytes]:
-    out: list[bytes] = []
-    for i in range(0, len(chunks), 10_000):
-        encoded = tokenizer.encode_batch_fast(chunks[i : i + 10_000], add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        data = np.array([x for part in ids for x in part], dtype="<u4").tobytes()
-        ends = (np.cumsum([0, *map(len, ids)]) * 4).tolist()
-        out.extend(data[a:b] for a, b in zip(ends, ends[1:]))
-    return out
+class _WordEncoder:
+    """Encodes words that `WordSplitter` made with the tokenizers library, many in one call."""
+
+    def __init__(self, tokenizer_json: str):
+        spec = json.loads(tokenizer_json)
+        suffix = spec["model"]["end_of_word_suffix"]
+        # The words are normalized and split already; only spaces part them here.
+        bytes_only = next(s for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "ByteLevel") | {"use_regex": False}
+        at_space = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
+        spec |= {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}
+        spec["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [at_space, bytes_only]}
+        self._library = Tokenizer.from_str(json.dumps(spec))
+        self.n_ids = max(spec["model"]["vocab"].values()) + 1
+        self._ends_word = np.zeros(self.n_ids, dtype=bool)
+        self._ends_word[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: list[str]) -> Iterator[bytes]:
+        for i in range(0, len(words), WORDS_AT_ONCE):
+            joined = " ".join(words[i : i + WORDS_AT_ONCE])
+            ids = np.array(self._library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
+            data, ends = ids.tobytes(), [0, *((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()]
+            yield from (data[a:b] for a, b in zip(ends, ends[1:]))
 
 
 def _block(part: int, number: int, doc_ids: list, ids: list[bytes], terminals: int) -> pa.RecordBatch:
@@ -67,12 +83,10 @@ def write_token_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        tokenizer = Tokenizer.from_str(shipped.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache = ChunkCache(lambda chunks: _encode_chunks(tokenizer, chunks))
+        splitter, encoder = WordSplitter(shipped.value), _WordEncoder(shipped.value)
+        cache = WordCache(splitter, encoder.encode)
         part, number, end = TaskContext.get().partitionId(), 0, END_ID.to_bytes(4, "little")
-        terminals = max(tokenizer.get_vocab_size(), END_ID + 1)
+        terminals = max(encoder.n_ids, END_ID + 1, *(i + 1 for i in splitter.special.values()))
         doc_ids, ids, held = [], [], 0
         for batch in batches:
             for start, encoded in cache.encode(batch.column("text")):
