@@ -62,7 +62,8 @@ class WordSplitter:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._at_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self._word = re.compile(_spelled_out(steps[0]["pattern"]["Regex"]))
-        self._library = Tokenizer.from_str(tokenizer_json)
+        # Words are only split here, which takes no vocabulary.
+        self._library = Tokenizer.from_str(json.dumps(spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._byte = {c: b for b, c in enumerate(byte_symbols())}
 
     def words(self, text: str) -> list[str | int]:
