@@ -36,5 +36,5 @@ def classify(df, rules: Sequence[tuple], fields: Mapping[str, Column], output: s
 
 
 def tag_skills(df, column: str, keywords: Sequence[tuple], separator: str = " - ", output: str = "job_requirements"):
-    """Add the joined list of keywords found in the lower-cased text column."""
-    return df.withColumn(output, tag_keywords(F.lower(F.col(column)), keywords, separator))
+    """Add the joined list of keywords found in a column of lower-cased text."""
+    return df.withColumn(output, tag_keywords(F.col(column), keywords, separator))

@@ -8,7 +8,7 @@ joins, so training and scoring are distributed like any other job:
 - `predict_salary_range`: salary bands for postings whose salary text cannot be parsed, from group
   medians of role and level with shrunk adjustments for state, size, sector and revenue; the
   adjustments are kept only if they help on a validation split.
-- `classify_role_from_description`: multinomial naive Bayes over description words, trained on
+- `classify_role_from_description`: naive Bayes on which words a description holds, trained on
   postings the title rules classify.
 - `forecast_store_revenue`: per-store linear trend times a chain-wide month-of-year index.
 
@@ -17,7 +17,10 @@ Rows set aside to measure quality (ids ending in 0) never enter training.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.config import MENU, ROLE_LABELS, SALES_SENTINELS, SalesConfig
@@ -26,6 +29,7 @@ from scrubframe.operators.cleaning import impute_sales
 from scrubframe.operators.metrics import month_index
 from scrubframe.plans.postings import parse_postings
 from scrubframe.plans.sales_analytics import clean_keyed_rows, latest_transaction_versions
+from scrubframe.session import checkpoint_dir
 from scrubframe.sources import read_cafe_transactions, read_job_postings
 
 # --- missing café items -------------------------------------------------------------------------
@@ -71,45 +75,49 @@ def item_context(name: str) -> Column:
 
 def fit_item_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(context counts, price counts): label frequencies per (price, context) and per price."""
-    by_store = train.groupBy("item_price", "context", "label").agg(F.count(F.lit(1)).alias("n_store_item"))
+    by_context = train.groupBy("item_price", "context", "label").agg(F.count(F.lit(1)).alias("n_context_item"))
     by_price = train.groupBy("item_price", "label").agg(F.count(F.lit(1)).alias("n_price_item"))
-    return by_store, by_price
+    return by_context, by_price
 
 
 def predict_items(rows: DataFrame, model: tuple[DataFrame, DataFrame], spark: SparkSession) -> DataFrame:
-    """(transaction_id, predicted_item, confidence) for rows with `item_price` and `store_id`.
+    """(transaction_id, predicted_item, confidence) for rows with `item_price` and `context`.
 
     Candidates are the menu items at the row's price; off-menu prices take the items of the
-    nearest menu price. Each candidate is scored by its count in the row's store and price,
-    shrunk towards its share at that price over all stores.
+    nearest menu price. Each candidate is scored by its count in the row's context and price,
+    shrunk towards its share at that price over all contexts. The answer depends on nearest
+    prices and context only, so it is worked out once for each such pair.
     """
-    by_store, by_price = model
-    menu = F.broadcast(_menu_table(spark))
+    by_context, by_price = model
     prices = F.array(*[F.lit(float(p)) for p in sorted({p for _, p in MENU})])
     p = F.col("item_price")
     gap = F.array_min(F.transform(prices, lambda m: F.abs(p - m)))
-    nearest = rows.select(
-        "transaction_id", "context", F.explode(F.filter(prices, lambda m: F.abs(p - m) == gap)).alias("menu_price")
+    asked = rows.select("transaction_id", "context", F.filter(prices, lambda m: F.abs(p - m) == gap).alias("nearest"))
+    candidates = (
+        asked.select("nearest", "context").distinct()
+        .select("nearest", "context", F.explode("nearest").alias("item_price"))
+        .join(_menu_table(spark).toDF("label", "item_price"), "item_price")
     )
-    candidates = nearest.join(menu, "menu_price").withColumnRenamed("menu_item", "label").withColumnRenamed("menu_price", "item_price")
     price_totals = by_price.groupBy("item_price").agg(F.sum("n_price_item").alias("n_price"))
-    store_totals = by_store.groupBy("item_price", "context").agg(F.sum("n_store_item").alias("n_store"))
+    context_totals = by_context.groupBy("item_price", "context").agg(F.sum("n_context_item").alias("n_context"))
+    prior = F.coalesce(F.col("n_price_item") / F.col("n_price"), F.lit(0.0)) + F.lit(1e-6)
     scored = (
-        candidates.join(by_store, ["item_price", "context", "label"], "left")
+        candidates.join(by_context, ["item_price", "context", "label"], "left")
         .join(by_price, ["item_price", "label"], "left")
         .join(price_totals, "item_price", "left")
-        .join(store_totals, ["item_price", "context"], "left")
-        .withColumn("_prior", F.coalesce(F.col("n_price_item") / F.col("n_price"), F.lit(0.0)) + F.lit(1e-6))
+        .join(context_totals, ["item_price", "context"], "left")
         .withColumn(
             "_score",
-            (F.coalesce(F.col("n_store_item"), F.lit(0)) + F.lit(ITEM_PRIOR_WEIGHT) * F.col("_prior"))
-            / (F.coalesce(F.col("n_store"), F.lit(0)) + F.lit(ITEM_PRIOR_WEIGHT)),
+            (F.coalesce(F.col("n_context_item"), F.lit(0)) + F.lit(ITEM_PRIOR_WEIGHT) * prior)
+            / (F.coalesce(F.col("n_context"), F.lit(0)) + F.lit(ITEM_PRIOR_WEIGHT)),
         )
     )
-    best = scored.groupBy("transaction_id").agg(
+    answers = scored.groupBy(F.col("nearest").alias("_nearest"), F.col("context").alias("_context")).agg(
         F.max(F.struct("_score", F.col("label"))).alias("_best"), F.sum("_score").alias("_total")
     )
-    return best.select(
+    # One row for each store, weekday or month and each of the few sets of nearest prices.
+    same = (F.col("nearest") == F.col("_nearest")) & F.col("context").eqNullSafe(F.col("_context"))
+    return asked.join(F.broadcast(answers), same).select(
         "transaction_id",
         F.col("_best.label").alias("predicted_item"),
         F.least(F.lit(1.0), F.col("_best._score") / F.col("_total")).alias("confidence"),
@@ -142,8 +150,9 @@ def choose_item_context(train: DataFrame, spark: SparkSession) -> str:
 
 def predict_missing_item(spark: SparkSession, data_dir: str, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     latest = latest_transaction_versions(read_cafe_transactions(spark, data_dir))
-    # Model selection scans the training rows several times; keep them in executor memory/disk.
-    train = item_training_rows(latest, cfg).filter(~held_out_item(F.col("transaction_id"))).persist()
+    # Model selection scans the training rows several times.
+    checkpoint_dir(spark)
+    train = item_training_rows(latest, cfg).filter(~held_out_item(F.col("transaction_id"))).checkpoint()
     context = choose_item_context(train, spark)
     model = fit_item_model(train.withColumn("context", item_context(context)))
     missing = latest.filter(F.col("item").isNull() | F.coalesce(is_token("item", SALES_SENTINELS), F.lit(False)))
@@ -295,7 +304,8 @@ def salary_training_rows(features: DataFrame) -> DataFrame:
 
 
 def predict_salary_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    features = salary_feature_rows(read_job_postings(spark, data_dir)).persist()
+    checkpoint_dir(spark)
+    features = salary_feature_rows(read_job_postings(spark, data_dir)).checkpoint()
     incomplete = features.filter(F.col("min_salary").isNull() | F.col("max_salary").isNull())
     return fit_and_predict_salary(salary_training_rows(features), incomplete)
 
@@ -303,63 +313,44 @@ def predict_salary_range(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- roles from descriptions ---------------------------------------------------------------------
 
 WORD_PATTERN = r"[\p{L}\p{N}+#&]+"
-# Laplace smoothing of word counts per role.
-WORD_SMOOTHING = 1.0
-
-
-def description_words(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0))
-
-
-def fit_role_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(word log-likelihoods per role, log priors) of a Bernoulli-style naive Bayes on word presence."""
-    docs = train.select("posting_id", "label", description_words(F.col("job_description")).alias("words"))
-    priors = docs.groupBy("label").agg(F.count(F.lit(1)).alias("n_docs"))
-    total = F.sum("n_docs").over(Window.partitionBy())
-    priors = priors.select("label", "n_docs", F.log(F.col("n_docs") / total).alias("log_prior"))
-    words = docs.select("label", F.explode("words").alias("word")).groupBy("label", "word").agg(F.count(F.lit(1)).alias("n"))
-    labels = F.array(*[F.lit(x) for x in ROLE_LABELS])
-    vocab = words.select("word").distinct().withColumn("label", F.explode(labels))
-    grid = vocab.join(F.broadcast(priors.select("label", "n_docs")), "label")
-    loglik = grid.join(words, ["label", "word"], "left").select(
-        "label",
-        "word",
-        (F.log((F.coalesce(F.col("n"), F.lit(0)) + F.lit(WORD_SMOOTHING)) / (F.col("n_docs") + F.lit(2 * WORD_SMOOTHING)))
-         - F.log((F.col("n_docs") - F.coalesce(F.col("n"), F.lit(0)) + F.lit(WORD_SMOOTHING)) / (F.col("n_docs") + F.lit(2 * WORD_SMOOTHING)))).alias("w"),
-    )
-    absent = grid.join(words, ["label", "word"], "left").groupBy("label").agg(
-        F.sum(F.log((F.col("n_docs") - F.coalesce(F.col("n"), F.lit(0)) + F.lit(WORD_SMOOTHING)) / (F.col("n_docs") + F.lit(2 * WORD_SMOOTHING)))).alias("base")
-    )
-    return loglik, priors.join(absent, "label").select("label", (F.col("log_prior") + F.col("base")).alias("bias"))
-
-
-def predict_roles(docs: DataFrame, model: tuple[DataFrame, DataFrame]) -> DataFrame:
-    loglik, bias = model
-    words = docs.select("posting_id", F.explode(description_words(F.col("job_description"))).alias("word"))
-    evidence = words.join(loglik, "word").groupBy("posting_id", "label").agg(F.sum("w").alias("ev"))
-    labels = F.array(*[F.lit(x) for x in ROLE_LABELS])
-    all_labels = docs.select("posting_id", F.explode(labels).alias("label")).join(F.broadcast(bias), "label")
-    scores = all_labels.join(evidence, ["posting_id", "label"], "left").withColumn(
-        "score", F.col("bias") + F.coalesce(F.col("ev"), F.lit(0.0))
+# Words are hashed to this many features, which bounds the model however many words there are.
+ROLE_FEATURES = 1 << 16
+
+
+def role_features(postings: DataFrame) -> DataFrame:
+    """Adds `features`: which hashed words the description holds. A missing description has none."""
+    words = F.regexp_extract_all(F.lower(F.coalesce("job_description", F.lit(""))), F.lit(WORD_PATTERN), 0)
+    hashing = HashingTF(inputCol="_words", outputCol="features", numFeatures=ROLE_FEATURES, binary=True)
+    return hashing.transform(postings.withColumn("_words", words)).drop("_words")
+
+
+def fit_role_model(train: DataFrame) -> tuple[list[str], NaiveBayesModel | None]:
+    """(roles, naive Bayes on the presence of words); without labelled postings no model."""
+    roles = [r.label for r in train.select("label").distinct().orderBy("label").collect()]
+    if not roles:
+        return [ROLE_LABELS[0]], None
+    number = F.array_position(F.array(*map(F.lit, roles)), F.col("label")) - 1
+    rows = role_features(train).select("features", number.cast("double").alias("label"))
+    return roles, NaiveBayes(modelType="bernoulli").fit(rows)
+
+
+def predict_roles(postings: DataFrame, model: tuple[list[str], NaiveBayesModel | None]) -> DataFrame:
+    """(posting_id, predicted_role, confidence), one row per posting; without a model the first role at 0."""
+    roles, bayes = model
+    if bayes is None:
+        return postings.select("posting_id", F.lit(roles[0]).alias("predicted_role"), F.lit(0.0).alias("confidence"))
+    scored = bayes.transform(role_features(postings.select("posting_id", "job_description")))
+    return scored.select(
+        "posting_id",
+        F.element_at(F.array(*map(F.lit, roles)), F.col("prediction").cast("int") + 1).alias("predicted_role"),
+        F.array_max(vector_to_array("probability")).alias("confidence"),
     )
-    top = F.max("score").over(Window.partitionBy("posting_id"))
-    probs = scores.withColumn("p", F.exp(F.col("score") - top))
-    norm = probs.groupBy("posting_id").agg(F.max(F.struct("p", "label")).alias("best"), F.sum("p").alias("z"))
-    return norm.select("posting_id", F.col("best.label").alias("predicted_role"), (F.col("best.p") / F.col("z")).alias("confidence"))
 
 
 def classify_role_from_description(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_postings(read_job_postings(spark, data_dir)).select("posting_id", "job_description", "job_role")
-    labelled = parsed.filter(F.col("job_role").isNotNull())
-    train = labelled.filter(F.col("posting_id") % 10 != 0).withColumnRenamed("job_role", "label")
-    model = fit_role_model(train)
-    unlabelled = parsed.filter(F.col("job_role").isNull())
-    out = predict_roles(unlabelled, model)
-    return unlabelled.select("posting_id").join(out, "posting_id", "left").select(
-        "posting_id",
-        F.coalesce("predicted_role", F.lit(ROLE_LABELS[0])).alias("predicted_role"),
-        F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
-    )
+    labelled = parsed.filter(F.col("job_role").isNotNull() & (F.col("posting_id") % 10 != 0))
+    return predict_roles(parsed.filter(F.col("job_role").isNull()), fit_role_model(labelled.withColumnRenamed("job_role", "label")))
 
 
 # --- revenue forecast -----------------------------------------------------------------------------

@@ -20,7 +20,8 @@ from scrubframe.config import (
 )
 from scrubframe.functions import fold, null_if_token, shortest_text
 from scrubframe.operators import parsing as P
-from scrubframe.operators.rules import compile_rules, tag_keywords
+from scrubframe.operators.cleaning import fill_display, project_columns
+from scrubframe.operators.rules import classify, tag_skills
 from scrubframe.session import work_dir
 from scrubframe.sources import create_table, read_job_postings
 
@@ -43,37 +44,27 @@ def duplicate_key_columns(df: DataFrame) -> list[Column]:
 KEY_NAMES = ("_k_title", "_k_company", "_k_rating", "_k_location", "_k_hq")
 
 
-def with_company(raw: DataFrame) -> DataFrame:
-    return raw.withColumns({"company": P.company_name("company_name"), "company_rating": P.company_rating("company_name")})
-
-
 def parse_postings(raw: DataFrame, cfg: PostingsConfig = PostingsConfig()) -> DataFrame:
     """Add every extracted, normalised and classified field to the raw posting columns."""
-    parsed = with_company(raw).withColumns(
-        {
-            "min_salary": P.salary_min("salary_estimate"),
-            "max_salary": P.salary_max("salary_estimate"),
-            "salary_estimation_method": P.salary_source("salary_estimate"),
-            "location_city": P.location_city("location"),
-            "location_state": P.location_state("location"),
-            "hq_city": P.hq_city("headquarters"),
-            "hq_region": P.hq_region("headquarters"),
-            "company_size": P.company_size("size"),
-            "revenue_usd": P.revenue_band("revenue"),
-            "title_normalized": P.normalize_title("job_title"),
-            "_description_lower": F.lower("job_description"),
-        }
+    parsed = (
+        raw.transform(P.split_company_rating)
+        .transform(P.parse_salary_range)
+        .transform(P.parse_salary_source)
+        .transform(P.split_location)
+        .transform(P.split_headquarters)
+        .transform(P.resolve_country, home=cfg.home_country)
+        .transform(P.normalize_size)
+        .transform(P.normalize_revenue)
+        .transform(P.normalize_job_title)
+        .withColumn("_description_lower", F.lower("job_description"))
     )
     fields = {"title": F.col("title_normalized"), "description": F.col("_description_lower")}
-    return parsed.withColumns(
-        {
-            "hq_country": P.hq_country("hq_region", cfg.home_country),
-            "hq_state": P.hq_state("hq_region"),
-            "job_level": compile_rules(cfg.level_rules, fields, cfg.default_level),
-            "job_role": compile_rules(cfg.role_rules, fields, None),
-            "job_requirements": tag_keywords(F.col("_description_lower"), cfg.skills, SKILL_SEPARATOR),
-        }
-    ).drop("_description_lower")
+    return (
+        parsed.transform(classify, cfg.level_rules, fields, "job_level", cfg.default_level)
+        .transform(classify, cfg.role_rules, fields, "job_role")
+        .transform(tag_skills, "_description_lower", cfg.skills, SKILL_SEPARATOR)
+        .drop("_description_lower")
+    )
 
 
 def widen_salary_range(parsed: DataFrame) -> DataFrame:
@@ -117,23 +108,21 @@ def cleaned_posting_rows(parsed_widened: DataFrame, cfg: PostingsConfig = Postin
         "competitors": null_if_token("competitors", NO_VALUE),
         "job_description": F.col("job_description"),
     }
-    shown = [
-        (v if name in cfg.kept_null else F.coalesce(v, F.lit(cfg.display_token))).alias(name)
-        for name, v in values.items()
-    ]
-    return parsed_widened.select(*shown, *keep)
+    rows = project_columns(parsed_widened, values | {c: c for c in keep})
+    return fill_display(rows, [c for c in values if c not in cfg.kept_null], cfg.display_token)
 
 
 def distinct_ignoring_case(df: DataFrame, columns: tuple = CLEANED_POSTING_COLUMNS) -> DataFrame:
     """Collapse rows equal in all columns, ignoring case and trailing spaces, into the smallest one.
 
-    A partial aggregation, so a large group of copies is reduced map-side before the shuffle.
+    Rows are grouped by a digest of what they compare by, so long texts are no keys. The aggregation
+    is partial: a large group of copies is reduced map-side before the shuffle.
     """
     types = dict(df.dtypes)
-    keys = [fold(c).alias(f"_f{i}") if types[c] == "string" else F.col(c).alias(f"_f{i}") for i, c in enumerate(columns)]
-    # Exact copies go first through a hash aggregation; the case-blind pick of the smallest row
-    # (a sort-based aggregation, since its buffer holds text) then only sees distinct rows.
-    smallest = df.select(*columns).distinct().groupBy(*keys).agg(F.min(F.struct(*columns)).alias("_row"))
+    compared = F.struct(*[(fold(c) if types[c] == "string" else F.col(c)).alias(c) for c in columns])
+    # JSON names each value that is present, so different rows never read alike.
+    digest = F.sha2(F.to_json(compared).cast("binary"), 256)
+    smallest = df.groupBy(digest.alias("_digest")).agg(F.min(F.struct(*columns)).alias("_row"))
     return smallest.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
@@ -145,9 +134,7 @@ def clean_postings(raw: DataFrame, cfg: PostingsConfig = PostingsConfig()) -> Da
 
 def duplicate_posting_groups(raw: DataFrame) -> DataFrame:
     """Groups of postings scraped more than once, with how often and how far their bands differ."""
-    parsed = with_company(raw).withColumns(
-        {"min_salary": P.salary_min("salary_estimate"), "max_salary": P.salary_max("salary_estimate")}
-    )
+    parsed = raw.transform(P.split_company_rating).transform(P.parse_salary_range)
     keyed = parsed.select("*", *duplicate_key_columns(parsed))
     groups = keyed.groupBy(*KEY_NAMES).agg(
         F.min("job_title").alias("job_title"),
@@ -165,13 +152,21 @@ def duplicate_posting_groups(raw: DataFrame) -> DataFrame:
     return groups.filter(F.col("postings") >= 2).drop(*KEY_NAMES)
 
 
-def current_postings(raw: DataFrame) -> DataFrame:
-    """The latest scrape of each posting (ties: largest id), with the number of scrapes."""
-    keyed = with_company(raw).select("posting_id", "scraped_at", *duplicate_key_columns(with_company(raw)))
+def latest_scrapes(postings: DataFrame, *carried: str) -> DataFrame:
+    """The latest scrape of each posting (ties: largest id), its `carried` columns and the number of scrapes.
+
+    `postings` are rows with `company` and `company_rating`.
+    """
+    keyed = postings.select("posting_id", "scraped_at", *carried, *duplicate_key_columns(postings))
     latest = keyed.groupBy(*KEY_NAMES).agg(
-        F.max(F.struct("scraped_at", "posting_id")).alias("_latest"), F.count(F.lit(1)).alias("scrapes")
+        F.max(F.struct("scraped_at", "posting_id", *carried)).alias("_latest"), F.count(F.lit(1)).alias("scrapes")
     )
-    return latest.select(F.col("_latest.posting_id").alias("posting_id"), F.col("_latest.scraped_at").alias("scraped_at"), "scrapes")
+    return latest.select(*[f"_latest.{c}" for c in ("posting_id", "scraped_at", *carried)], "scrapes")
+
+
+def current_postings(raw: DataFrame) -> DataFrame:
+    """The latest scrape of each posting (ties: largest id), with the number of scrapes."""
+    return latest_scrapes(P.split_company_rating(raw))
 
 
 # --- per-posting field jobs --------------------------------------------------------------------
@@ -233,9 +228,7 @@ def tag_job_skills_job(spark, data_dir):
 
 def widen_salary_range_job(spark, data_dir):
     raw = read_job_postings(spark, data_dir)
-    parsed = with_company(raw).withColumns(
-        {"min_salary": P.salary_min("salary_estimate"), "max_salary": P.salary_max("salary_estimate")}
-    )
+    parsed = raw.transform(P.split_company_rating).transform(P.parse_salary_range)
     return widen_salary_range(parsed).select("posting_id", "min_salary_final", "max_salary_final")
 
 

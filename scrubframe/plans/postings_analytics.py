@@ -14,7 +14,7 @@ from scrubframe.config import NO_VALUE_OR_UNKNOWN, SKILL_NAMES, SKILL_SEPARATOR
 from scrubframe.functions import fold, is_token, utc_date
 from scrubframe.operators import parsing as P
 from scrubframe.operators.metrics import fold_groups
-from scrubframe.plans.postings import PARSED_POSTINGS_CTE_SQL, cleaned_postings, current_postings, parse_postings, with_company
+from scrubframe.plans.postings import PARSED_POSTINGS_CTE_SQL, cleaned_postings, latest_scrapes, parse_postings
 from scrubframe.plans.sales_analytics import QUANTILE_ACCURACY, approx_distinct
 from scrubframe.plans.sales_quality import profile_text_columns
 from scrubframe.session import work_dir
@@ -72,8 +72,7 @@ def rating_by_sector(cleaned: DataFrame) -> DataFrame:
 
 def top_hiring_companies(raw: DataFrame, top: int = 20) -> DataFrame:
     """Companies with the most current postings (repeated scrapes count once), ranked."""
-    current = current_postings(raw).select("posting_id")
-    companies = with_company(raw).select("posting_id", "company").join(current, "posting_id", "left_semi")
+    companies = latest_scrapes(P.split_company_rating(raw), "company")
     exact = companies.filter(F.col("company").isNotNull()).groupBy("company").agg(F.count(F.lit(1)).alias("postings"))
     counts = fold_groups(exact, [], "company", ["postings"])
     best = counts.orderBy(F.desc("postings"), F.asc("company")).limit(top)
@@ -343,12 +342,8 @@ def posting_salary_by_month(raw: DataFrame) -> DataFrame:
 
     Repeated scrapes count once (the latest scrape of each posting); means skip missing bounds.
     """
-    current = current_postings(raw).select("posting_id")
-    parsed = parse_postings(raw).select(
-        "posting_id", F.date_format(utc_date("scraped_at"), "yyyy-MM").alias("month"), "job_role", "min_salary", "max_salary"
-    )
-    rows = parsed.join(current, "posting_id", "left_semi")
-    return rows.groupBy("month", "job_role").agg(
+    current = latest_scrapes(parse_postings(raw), "job_role", "min_salary", "max_salary")
+    return current.groupBy(F.date_format(utc_date("scraped_at"), "yyyy-MM").alias("month"), "job_role").agg(
         F.count(F.lit(1)).alias("postings"), F.avg("min_salary").alias("avg_min_salary"), F.avg("max_salary").alias("avg_max_salary")
     )
 

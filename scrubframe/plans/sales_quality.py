@@ -21,6 +21,8 @@ from scrubframe.sources import read_cafe_transactions
 PROFILED_COLUMNS = ("transaction_id",) + SALES_TEXT_COLUMNS + ("source_file",)
 # Difference between a recorded total and price x quantity still accepted as equal.
 TOTAL_TOLERANCE = 0.005
+# Texts of more characters are grouped by digest.
+LONG_TEXT = 64
 
 
 def _sentinel(c: str) -> F.Column:
@@ -43,23 +45,35 @@ def profile_text_columns(df: DataFrame, columns, placeholder, numeric=(), blank=
     The table is unpivoted to (column, value) pairs and counted per distinct value first, a
     partial aggregation that collapses repeated values map-side; every statistic is then a
     function of the value and its count, so one small second aggregation finishes the profile.
+    A long text is judged where it is read, and only its digest and the findings are grouped.
     """
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])).alias("p")
     ).select("p.column_name", "p.value")
-    values = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     v = F.col("value")
     is_placeholder = F.coalesce(placeholder(v), F.lit(False))
     is_blank = F.coalesce(blank(v) if blank is not None else F.trim(v) == F.lit(""), F.lit(False))
-    unreadable = v.isNotNull() & ~is_placeholder & ~is_blank & read_double(v).isNull() & F.col("column_name").isin(list(numeric))
-    return values.groupBy("column_name").agg(
+    unreadable = ~is_placeholder & ~is_blank & read_double(v).isNull() & F.col("column_name").isin(list(numeric))
+    findings = F.struct(
+        is_placeholder.alias("sentinel"), is_blank.alias("empty"), unreadable.alias("unreadable"), F.length(v).alias("chars")
+    )
+    is_long = F.length(v) > LONG_TEXT
+    values = pairs.groupBy(
+        "column_name",
+        F.when(~is_long, v).alias("value"),
+        F.when(is_long, F.sha2(v.cast("binary"), 256)).alias("digest"),
+        F.when(is_long, findings).alias("found"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    is_null = v.isNull() & F.col("digest").isNull()
+    judged = values.select("column_name", "n", is_null.alias("is_null"), F.when(~is_null, F.coalesce("found", findings)).alias("found"))
+    return judged.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
-        F.sum(F.when(v.isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(is_placeholder, F.col("n")).otherwise(0)).alias("sentinels"),
-        F.sum(F.when(is_blank, F.col("n")).otherwise(0)).alias("empties"),
-        F.sum(F.when(unreadable, F.col("n")).otherwise(0)).alias("unreadable"),
-        F.count(v).alias("distinct_values"),
-        F.max(F.length(v)).cast("long").alias("max_chars"),
+        F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("found.sentinel"), F.col("n")).otherwise(0)).alias("sentinels"),
+        F.sum(F.when(F.col("found.empty"), F.col("n")).otherwise(0)).alias("empties"),
+        F.sum(F.when(F.col("found.unreadable"), F.col("n")).otherwise(0)).alias("unreadable"),
+        F.count_if(~F.col("is_null")).alias("distinct_values"),
+        F.max("found.chars").cast("long").alias("max_chars"),
     )
 
 

@@ -64,6 +64,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def is_path(name_or_path: str) -> bool:
+    """Whether a table is meant by its place in storage rather than by its catalog name."""
+    return "/" in name_or_path or name_or_path.endswith(".parquet")
+
+
 def scan_table(spark: SparkSession, name_or_path: str, data_dir: str | None = None) -> DataFrame:
     """Read a whole table: a catalog table by name, or Parquet under `data_dir` or at a path.
 
@@ -75,7 +80,7 @@ def scan_table(spark: SparkSession, name_or_path: str, data_dir: str | None = No
         schema = SCHEMAS.get(name_or_path)
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    if "/" in name_or_path or name_or_path.endswith(".parquet"):
+    if is_path(name_or_path):
         return spark.read.parquet(name_or_path)
     return spark.table(name_or_path)
 
@@ -92,8 +97,8 @@ def read_cafe_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, "cafe_csv_lines", data_dir)
 
 
-def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Store a result as a new Parquet table; fails if something already exists at `path`.
+def create_table(df: DataFrame, name_or_path: str, partition_by: list[str] | None = None) -> None:
+    """Store a result as a new Parquet table, by catalog name or at a path; fails if it exists already.
 
     Spark's file commit protocol writes into a staging folder first, so a failed job leaves no
     partial table visible.
@@ -101,7 +106,10 @@ def create_table(df: DataFrame, path: str, partition_by: list[str] | None = None
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    if is_path(name_or_path):
+        writer.parquet(name_or_path)
+    else:
+        writer.format("parquet").saveAsTable(name_or_path)
 
 
 def _filesystem(spark: SparkSession, path: str):

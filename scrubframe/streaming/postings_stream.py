@@ -26,7 +26,8 @@ from scrubframe.session import work_dir
 from scrubframe.sources import JOB_POSTINGS_SCHEMA, table_path
 from scrubframe.streaming.sources import file_stream, run_until_caught_up
 
-# Hash buckets of the cleaned table; a micro-batch rewrites only the buckets it touches.
+# Hash buckets of the cleaned table; a micro-batch rewrites only the buckets it touches. Choose more for
+# a larger table, so that a batch of new scrapes touches a small share, and keep the number for its life.
 POSTING_BUCKETS = 64
 
 
@@ -34,9 +35,9 @@ def posting_bucket(buckets: int = POSTING_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(fold("job_title"), fold("company"), F.col("company_rating")), F.lit(buckets)).cast("int")
 
 
-def clean_bucket_rows(parsed: DataFrame) -> DataFrame:
+def clean_bucket_rows(parsed: DataFrame, buckets: int = POSTING_BUCKETS) -> DataFrame:
     """Cleaned rows of whole buckets of parsed postings, with their bucket."""
-    widened = widen_salary_range(parsed).withColumn("bucket", posting_bucket())
+    widened = widen_salary_range(parsed).withColumn("bucket", posting_bucket(buckets))
     cleaned = cleaned_posting_rows(widened, keep=("bucket",))
     return distinct_ignoring_case(cleaned, CLEANED_POSTING_COLUMNS + ("bucket",))
 
@@ -47,12 +48,13 @@ def stream_clean_postings(
     output: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    buckets: int = POSTING_BUCKETS,
 ) -> DataFrame:
     out = output.rstrip("/")
     parsed = parse_postings(file_stream(spark, source, JOB_POSTINGS_SCHEMA, max_files_per_trigger))
 
     def per_batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.withColumn("bucket", posting_bucket())
+        rows = df.withColumn("bucket", posting_bucket(buckets))
         # Each attempt of a batch appends to a fresh folder; a replay only adds identical rows,
         # which neither the min/max widening nor the final distinct can change.
         attempt = f"a{uuid.uuid4().hex[:12]}"
@@ -62,7 +64,8 @@ def stream_clean_postings(
             return
         history = spark.read.parquet(f"{out}/rows").filter(F.col("bucket").isin(touched)).drop("batch", "attempt", "bucket")
         (
-            clean_bucket_rows(history)
+            clean_bucket_rows(history, buckets)
+            .repartition("bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
