@@ -15,13 +15,19 @@ the id follow each other in the order of their texts.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubframe.llm.tables import id_and_text, read_table
 
 BITS = 128
-RADIUS = 3
+# Texts that share three quarters of their 5-word passages differ in 5 to 27 bits (median 12, over 721
+# pairs of 10,000 documents), unrelated ones in about half of all.
+RADIUS = 27
+# Bits of the blocks that fingerprints are looked up by: four from each half, and one of what both leave.
+_BLOCK_BITS = (14,) * 8 + (16,)
 _TWO_BITS = (1 << 32) | 1
 _HASHES = ("h0", "h1")
 _FIRST = -(1 << 63)
@@ -54,7 +60,7 @@ def simhash(texts: DataFrame, text_col: str = "text") -> DataFrame:
     return votes.groupBy(*keys).agg(F.sum("weight").alias("weight"), *_vote_sums()).select(*keys, _signs("h0").alias("bits0"), _signs("h1").alias("bits1"))
 
 
-def as_hex(bits0: str, bits1: str) -> Column:
+def as_hex(bits0: str | Column, bits1: str | Column) -> Column:
     return F.lower(F.concat(F.lpad(F.hex(bits0), 16, "0"), F.lpad(F.hex(bits1), 16, "0")))
 
 
@@ -85,39 +91,57 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     return following.filter("guest = 0").drop("range", "guest")
 
 
-def near_counts(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """`(bits0, bits1, near)`: how many rows of `fingerprints` lie within `radius` bits of each query.
+def _blocks(c0: str, c1: str) -> list[Column]:
+    """The bits of a fingerprint, cut into blocks of `_BLOCK_BITS`."""
+    part = lambda c, start, bits: F.shiftrightunsigned(c, start).bitwiseAND(F.lit((1 << bits) - 1)).cast("int")
+    return [part(c, start, 14) for c in (c0, c1) for start in range(0, 56, 14)] + [part(c0, 56, 8).bitwiseOR(F.shiftleft(part(c1, 56, 8), 8))]
 
-    Fingerprints are cut into `radius + 1` blocks; two within the radius agree in one block at least.
-    Every fingerprint is stored once per block under that block's bits, and looked up there. Equal
-    fingerprints are counted first, so copies don't multiply.
-    """
-    width = BITS // (radius + 1)
-    if BITS % (radius + 1) or 64 % width:
-        raise ValueError("the blocks must divide both halves of a fingerprint evenly")
 
-    def blocks(c0: str, c1: str) -> list[Column]:
-        mask = F.lit((1 << width) - 1 if width < 64 else -1)
-        return [F.shiftrightunsigned(c, s).bitwiseAND(mask) for c in (c0, c1) for s in range(0, 64, width)]
+def _allowances(radius: int) -> list[int]:
+    """In how many bits each block may differ, so that no pair within the radius exceeds all of them; -1 for blocks not needed."""
+    share, more = divmod(radius + 1, len(_BLOCK_BITS))
+    return [share - 1 + (k >= len(_BLOCK_BITS) - more) for k in range(len(_BLOCK_BITS))]
+
 
-    def tables(rows: DataFrame) -> DataFrame:
-        return rows.select("*", F.posexplode(F.array(*blocks(*rows.columns[:2]))).alias("block", "bits"))
+def near_fingerprints(fingerprints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> DataFrame:
+    """`(bits0, bits1, near, found)`: what lies within `radius` bits of each query.
 
-    stored = tables(fingerprints.groupBy("bits0", "bits1").agg(F.count("*").alias("copies"))).alias("s")
-    asked = tables(queries.select(F.col("bits0").alias("q0"), F.col("bits1").alias("q1")).distinct()).alias("q")
-    same = [a == b for a, b in zip(blocks("q0", "q1"), blocks("bits0", "bits1"))]
-    # A pair that agrees in several blocks is found in the first of them only.
-    first_block = F.array_position(F.array(*same), True) - 1
-    near = (distance("q0", "q1", "bits0", "bits1") <= radius) & (F.col("q.block") == first_block)
-    found = asked.join(stored, (F.col("q.block") == F.col("s.block")) & (F.col("q.bits") == F.col("s.bits")) & near)
-    return found.groupBy(F.col("q0").alias("bits0"), F.col("q1").alias("bits1")).agg(F.sum("copies").alias("near"))
+    `near` counts the rows of `fingerprints`; `found` lists their distinct fingerprints but the query's
+    own as hex digits, in order. Equal fingerprints are counted first, so copies don't multiply.
+
+    Every fingerprint is stored once per block under that block's bits. If two differed in more bits
+    than allowed in every block, they would differ in more than `radius` altogether, so a query finds
+    all by looking up its blocks with every choice of up to the allowed number of bits flipped.
+    """
+    allowed = _allowances(radius)
+    flips = [[sum(1 << b for b in c) for n in range(most + 1) for c in combinations(range(bits), n)] for bits, most in zip(_BLOCK_BITS, allowed)]
+    # One number for a block and its bits.
+    place = lambda k, bits: bits.bitwiseOR(F.lit(k << 16))
+    stored = fingerprints.groupBy("bits0", "bits1").agg(F.count("*").alias("copies"))
+    stored = stored.select("*", F.explode(F.array(*(place(k, b) for k, b in enumerate(_blocks("bits0", "bits1"))))).alias("place"))
+    masks = queries.sparkSession.createDataFrame([(k, f) for k, block in enumerate(flips) for f in block], "block int, flip int")
+    asked = queries.select(F.col("bits0").alias("q0"), F.col("bits1").alias("q1")).distinct()
+    asked = asked.select("*", F.posexplode(F.array(*(place(k, b) for k, b in enumerate(_blocks("q0", "q1"))))).alias("block", "bits"))
+    asked = asked.join(F.broadcast(masks), "block").select("q0", "q1", F.col("bits").bitwiseXOR(F.col("flip")).alias("place"))
+
+    # A pair that several blocks lead to is taken from the first of them only.
+    first = F.lit(None).cast("int")
+    for k, (q, b) in reversed(list(enumerate(zip(_blocks("q0", "q1"), _blocks("bits0", "bits1"))))):
+        first = F.when(F.bit_count(q.bitwiseXOR(b)) <= allowed[k], k).otherwise(first)
+    near = (distance("q0", "q1", "bits0", "bits1") <= radius) & (F.shiftright(stored["place"], 16) == first)
+    found = asked.join(stored, (asked["place"] == stored["place"]) & near)
+    other = (F.col("q0") != F.col("bits0")) | (F.col("q1") != F.col("bits1"))
+    return found.groupBy(F.col("q0").alias("bits0"), F.col("q1").alias("bits1")).agg(
+        F.sum("copies").alias("near"), F.array_sort(F.collect_list(F.when(other, as_hex(found["bits0"], found["bits1"])))).alias("found")
+    )
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
     """Fingerprint each text and an edited copy whose last quarter is the start of the next document.
 
     `near_edited` and `near_next` are the shares of equal bits with the edited copy and with the next
-    document. For ids divisible by 20, `near_documents` counts the other documents within `RADIUS` bits.
+    document. For ids divisible by 20, `near_documents` counts the other documents within `RADIUS` bits,
+    and `near_fingerprints` names them: it lists the fingerprints they have, other than the row's own.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("doc_id", F.lit(_FIRST)).alias("key"))
     quarter = F.floor(F.char_length("text") / 4).cast("int")
@@ -140,7 +164,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     own, changed = prints.filter("side = 0").drop("side"), prints.filter("side = 1")
     changed = changed.select("key", "text_key", "next_key", "next_text_key", F.col("bits0").alias("e0"), F.col("bits1").alias("e1"))
     following = own.select(F.col("key").alias("next_key"), F.col("text_key").alias("next_text_key"), F.col("bits0").alias("n0"), F.col("bits1").alias("n1")).distinct()
-    near = near_counts(own, own.filter("doc_id % 20 = 0"))
+    near = near_fingerprints(own, own.filter("doc_id % 20 = 0"))
     joined = own.join(changed, ["key", "text_key", "next_key", "next_text_key"]).join(following, ["next_key", "next_text_key"])
     joined = joined.join(near, ["bits0", "bits1"], "left")
     return joined.select(
@@ -152,6 +176,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         (1 - distance("bits0", "bits1", "e0", "e1") / BITS).alias("near_edited"),
         (1 - distance("bits0", "bits1", "n0", "n1") / BITS).alias("near_next"),
         F.when(F.col("doc_id") % 20 == 0, F.col("near") - 1).alias("near_documents"),
+        F.when(F.col("doc_id") % 20 == 0, F.col("found")).alias("near_fingerprints"),
     )
 
 

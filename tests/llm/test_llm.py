@@ -130,6 +130,20 @@ def test_fingerprints_of_edits_and_neighbours(docs):
     assert all(len(prints) == 1 for prints in by_text.values())
 
 
+def test_fingerprint_search_names_near_copies(spark):
+    rng = random.Random(1)
+    words = _words(rng, 80)
+    texts = [" ".join(words), " ".join([*words[:40], "changed", *words[41:]]), " ".join(_words(rng, 80))]
+    rows = {r.doc_id: r for r in fingerprints.compare_with_edits(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert rows[0].near_documents == 1 and rows[0].near_fingerprints == [rows[1].fingerprint] != [rows[0].fingerprint]
+
+    flipped = [(n, sum(1 << b for b in rng.sample(range(128), n))) for n in (1, 9, 26, 27, 28, 29) for _ in range(30)]
+    halves = lambda x: [h - (h >> 63 << 64) for h in (x >> 64, x & (1 << 64) - 1)]
+    stored = spark.createDataFrame([halves(x) for _, x in flipped], "bits0 long, bits1 long")
+    found = fingerprints.near_fingerprints(stored, spark.createDataFrame([(0, 0)], "bits0 long, bits1 long"), 27).first()
+    assert found.near == 4 * 30 and found.found == sorted({f"{x:032x}" for n, x in flipped if n <= 27})
+
+
 def test_mix_reaches_targets(docs):
     rows = mixing.mix_sources(docs).select("doc.source", "size", "source_size", "target", "copies").collect()
     assert len(rows) == docs.count()
