@@ -73,7 +73,8 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """Add `next_key` and `next_text` of the next row by `(key, text)`; the first row follows the last.
 
     Rows are cut into ranges of keys at keys that occur; the row at a cut also goes to the range before
-    it, so every range finds its last row's neighbour without another task.
+    it, so every range finds its last row's neighbour without another task. `range` and `place`, the row's
+    number in it, tell rows apart that are equal in all else.
     """
     ranges = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cuts = docs.agg(F.min("key"), F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 10 * ranges)).first()
@@ -87,8 +88,13 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     )
     in_range = Window.partitionBy("range").orderBy("guest", "key", "text")
     placed = docs.select("*", F.inline(F.filter(places, lambda p: p.isNotNull())))
-    following = placed.select("*", F.lead("key").over(in_range).alias("next_key"), F.lead("text").over(in_range).alias("next_text"))
-    return following.filter("guest = 0").drop("range", "guest")
+    following = placed.select(
+        "*",
+        F.row_number().over(in_range).alias("place"),
+        F.lead("key").over(in_range).alias("next_key"),
+        F.lead("text").over(in_range).alias("next_text"),
+    )
+    return following.filter("guest = 0").drop("guest")
 
 
 def _blocks(c0: str, c1: str) -> list[Column]:
@@ -147,6 +153,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     quarter = F.floor(F.char_length("text") / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.char_length("text") - quarter), F.substring("next_text", F.lit(1), quarter))
     rows = with_next_text(keyed).select(
+        "range",
+        "place",
         "doc_id",
         "key",
         F.xxhash64("text").alias("text_key"),
@@ -162,10 +170,10 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     prints = simhash(both).checkpoint()
 
     own, changed = prints.filter("side = 0").drop("side"), prints.filter("side = 1")
-    changed = changed.select("key", "text_key", "next_key", "next_text_key", F.col("bits0").alias("e0"), F.col("bits1").alias("e1"))
+    changed = changed.select("range", "place", F.col("bits0").alias("e0"), F.col("bits1").alias("e1"))
     following = own.select(F.col("key").alias("next_key"), F.col("text_key").alias("next_text_key"), F.col("bits0").alias("n0"), F.col("bits1").alias("n1")).distinct()
     near = near_fingerprints(own, own.filter("doc_id % 20 = 0"))
-    joined = own.join(changed, ["key", "text_key", "next_key", "next_text_key"]).join(following, ["next_key", "next_text_key"])
+    joined = own.join(changed, ["range", "place"]).join(following, ["next_key", "next_text_key"])
     joined = joined.join(near, ["bits0", "bits1"], "left")
     return joined.select(
         "doc_id",

@@ -144,6 +144,13 @@ def test_fingerprint_search_names_near_copies(spark):
     assert found.near == 4 * 30 and found.found == sorted({f"{x:032x}" for n, x in flipped if n <= 27})
 
 
+def test_fingerprints_keep_identical_rows(spark):
+    rows = [(20, "a b c")] * 4 + [(None, "d e")] * 3 + [(21, "a b c")]
+    got = fingerprints.compare_with_edits(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id or 0 for r in got) == [0] * 3 + [20] * 4 + [21]
+    assert {r.near_documents for r in got if r.doc_id == 20} == {4}
+
+
 def test_mix_reaches_targets(docs):
     rows = mixing.mix_sources(docs).select("doc.source", "size", "source_size", "target", "copies").collect()
     assert len(rows) == docs.count()
