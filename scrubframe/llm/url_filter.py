@@ -15,7 +15,7 @@ is `allow`. Host and path are taken as written, but for A-Z in the host. Rows ke
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from math import log
 
 import numpy as np
@@ -35,8 +35,11 @@ RULES = (
     ("block", "net/fr/"),
 )
 BLOCKED_WORDS = ("ads", "adult", "bet", "bets", "betting", "casino", "gambling", "jackpot", "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
-# How often a listed word counts as seen, so that names are split at it even if no page uses it.
-LISTED_COUNT = 100
+# Share of all words that a listed word has besides its own, so that names are split at it even if no
+# page uses it, and that of an unseen word before its length counts. Being shares, they split a name
+# the same way however many pages there are.
+LISTED_SHARE = 1e-4
+UNSEEN_SHARE = 1e-5
 LONGEST_WORD = 20
 SLOTS = 1 << 16
 # Added to every count; small, since most of the table's places stay unused.
@@ -60,22 +63,22 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def word_counts(texts: DataFrame, html_col: str, listed: Sequence[str]) -> DataFrame:
-    """`(word, n)` over the visible text of all pages, with the listed words added."""
+def word_counts(texts: DataFrame, html_col: str) -> DataFrame:
+    """`(word, n)` over the visible text of all pages."""
     text = F.regexp_replace(F.coalesce(F.col(html_col), F.lit("")), r"<[^>]*>", " ")
-    words = texts.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word"), F.lit(1).alias("n")).filter("word != ''")
-    extra = texts.sparkSession.createDataFrame([(w, LISTED_COUNT) for w in listed], "word string, n int")
-    return words.union(extra).groupBy("word").agg(F.sum("n").alias("n"))
+    words = texts.select(F.explode(F.split(F.lower(text), "[^a-z]+")).alias("word")).filter("word != ''")
+    return words.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def cut_name(name: str, counts: dict[str, int], total: int) -> list[str]:
+def cut_name(name: str, counts: dict[str, int], total: int, listed: Collection[str]) -> list[str]:
     """The likeliest words of a name. An unseen word is the less likely the longer it is."""
     best, start = [0.0], [0]
     for end in range(1, len(name) + 1):
         options = []
         for at in range(max(0, end - LONGEST_WORD), end):
-            n = counts.get(name[at:end])
-            score = log(n / total) if n else log(10 / total) - (end - at) * log(10)
+            word = name[at:end]
+            share = counts.get(word, 0) / total + (LISTED_SHARE if word in listed else 0)
+            score = log(share) if share else log(UNSEEN_SHARE) - (end - at) * log(10)
             options.append((best[at] + score, at))
         top = max(options)
         best.append(top[0]), start.append(top[1])
@@ -86,17 +89,17 @@ def cut_name(name: str, counts: dict[str, int], total: int) -> list[str]:
     return words[::-1]
 
 
-def _cut_names(total: int):
+def _cut_names(total: int, listed: Collection[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names = batch.column("name").to_pylist()
-            words = [cut_name(n, {w["word"]: w["n"] for w in found}, total) for n, found in zip(names, batch.column("found").to_pylist())]
+            words = [cut_name(n, {w["word"]: w["n"] for w in found}, total, listed) for n, found in zip(names, batch.column("found").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("name"), pa.array(words, pa.list_(pa.string()))], names=["name", "words"])
 
     return run
 
 
-def segment_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
+def segment_hosts(hosts: DataFrame, counts: DataFrame, listed: Collection[str]) -> DataFrame:
     """`(host, host_words)` for distinct hosts: their names, without the last label, cut into words."""
     total = counts.agg(F.sum("n")).first()[0] or 1
     labels = F.regexp_replace("host", r"\.?[^.]*$", "")
@@ -111,7 +114,7 @@ def segment_hosts(hosts: DataFrame, counts: DataFrame) -> DataFrame:
         .distinct()
     )
     known = pieces.join(counts, "word", "left").groupBy("name").agg(F.collect_list(F.when(F.col("n").isNotNull(), F.struct("word", "n"))).alias("found"))
-    words = known.mapInArrow(_cut_names(total), "name string, words array<string>")
+    words = known.mapInArrow(_cut_names(total, frozenset(listed)), "name string, words array<string>")
     cut = parts.join(words, "name").groupBy("host").agg(F.array_sort(F.collect_list(F.struct("place", "words"))).alias("x"))
     return cut.select("host", F.flatten("x.words").alias("host_words"))
 
@@ -145,8 +148,8 @@ def judge_urls(
     checkpoint_dir(spark)
     host, path = split_url(pages[url_col])
     urls = pages.select(pages[id_col].alias("page_id"), host.alias("host"), path.alias("path"))
-    counts = word_counts(pages, html_col, blocked_words).checkpoint()
-    hosts = segment_hosts(urls.select("host").distinct(), counts).checkpoint()
+    counts = word_counts(pages, html_col).checkpoint()
+    hosts = segment_hosts(urls.select("host").distinct(), counts, blocked_words).checkpoint()
 
     none = F.array().cast("array<string>")
     path_words = F.filter(F.split(F.regexp_replace(F.lower("path"), "[0-9]+", "/0/"), "[^a-z0-9]+"), lambda w: w != "")

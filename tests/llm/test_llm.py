@@ -205,6 +205,15 @@ def test_url_verdicts(spark):
     assert words[5] == ["big", "casino"] and words[6] == ["garden", "house"]
 
 
+@pytest.mark.parametrize("times", [1, 10, 100, 10_000])
+def test_names_split_alike_however_many_pages(spark, times):
+    seen = {"be": 5132, "t": 2592, "por": 825, "n": 5014, "best": 78, "the": 1_137_186}
+    counts = spark.createDataFrame([(w, n * times) for w, n in seen.items()], "word string, n long")
+    hosts = spark.createDataFrame([("bet.com",), ("bestporn.com",), ("qube.com",)], "host string")
+    got = dict(map(tuple, url_filter.segment_hosts(hosts, counts, ["bet", "porn"]).collect()))
+    assert got == {"bet.com": ["bet"], "bestporn.com": ["best", "porn"], "qube.com": ["qube"]}
+
+
 def test_language_and_toxicity_on_held_out_rows(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.document_languages(spark, sf001).join(docs.select("doc_id", "lang"), "doc_id").filter("held_out and lang is not null")
