@@ -7,6 +7,8 @@ Parquet and reads it back, so a failure later on repeats nothing before it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from scrubframe.llm.tables import BROADCAST_ROWS, read_table
 from scrubframe.session import work_dir
 
 TOXIC_FROM = 0.3
+LANGUAGES = ("de", "en", "es", "fr")
+LEAST_PROBABILITY = 0.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,12 +28,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(~toxic)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language; store the predicted one where none is given."""
-    model = language.fit_languages(docs)
-    predicted = docs.withColumn("_predicted", language.language_column(model, spark)(F.col("text"))["lang"])
-    kept = predicted.filter(F.col("_predicted") != language.UNKNOWN)
-    return kept.withColumn("lang", F.coalesce("lang", "_predicted")).select(*docs.columns)
+def keep_wanted_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, wanted: Sequence[str] = LANGUAGES, least_probability: float = LEAST_PROBABILITY
+) -> DataFrame:
+    """Keep documents whose text is in a wanted language, whatever language they state, and store the one found.
+
+    Texts in a language that no document states fit none of the known ones and get a low probability.
+    """
+    texts = docs.withColumn("_letters", language.letters(F.col("text")))
+    model = language.fit_languages(texts, text_col="_letters")
+    found = texts.withColumn("_found", language.language_column(model, spark, language.OUTSIDE)(F.col("_letters")))
+    kept = found.filter(F.col("_found.lang").isin(*wanted) & (F.col("_found.score") >= least_probability))
+    return kept.withColumn("lang", F.col("_found.lang")).select(*docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("toxicity", drop_toxic),
-    ("language", keep_known_languages),
+    ("language", keep_wanted_languages),
     ("near_duplicates", keep_one_of_each_group),
     ("mixing", mix),
     ("tokens", tokenize),

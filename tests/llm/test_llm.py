@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
+import corpus_pipeline
 from scrubframe.llm import bpe, fingerprints, grammar, language, mixing, neighbours, similarity_groups, token_counts, token_files, toxicity, url_filter
 
 ODD_TEXTS = [None, "", " \t\n", "one", "One", "a b c", "Ünïcödé ΑΣ 日本 é <|endoftext|>x", "don't " * 3000, "A\x1cb\u0085c d"]
@@ -224,6 +225,23 @@ def test_language_and_toxicity_on_held_out_rows(spark, sf001):
     assert rates[1] > 0.5 and rates[0] < 0.05
 
 
+def test_only_wanted_languages_are_kept(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    german = docs.filter("lang = 'de' and n_chars > 500").select("text").first().text
+    added = [
+        (-1, "Il governo ha annunciato ieri nuove misure per sostenere le famiglie e le piccole imprese del paese.", None),
+        (-2, "Правительство объявило вчера о новых мерах поддержки семей.", "en"),
+        (-3, german, "en"),
+        (-4, "12 + 30", "en"),
+    ]
+    rows = docs.select("doc_id", "text", "lang").union(spark.createDataFrame(added, "doc_id long, text string, lang string"))
+    kept = {r.doc_id: r.lang for r in corpus_pipeline.keep_wanted_languages(spark, rows, sf001).collect()}
+    assert {i: lang for i, lang in kept.items() if i < 0} == {-3: "de"}
+    assert len(kept) - 1 >= 0.995 * docs.count()
+    some = corpus_pipeline.keep_wanted_languages(spark, rows, sf001, wanted=["fr"]).select("lang").distinct().collect()
+    assert [r.lang for r in some] == ["fr"]
+
+
 def test_classifiers_on_odd_texts(spark, docs):
     model = language.fit_languages(docs)
     found = {r.doc_id: r.x for r in docs.select("doc_id", language.language_column(model, spark)(F.col("text")).alias("x")).collect()}
