@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("cafe_transactions", "job_postings", "cafe_csv_lines", "orders", "documents")
+TABLES = ("cafe_transactions", "job_postings", "cafe_csv_lines", "orders", "documents", "benchmark")
 
 
 def data_dir(scale: str) -> str:
