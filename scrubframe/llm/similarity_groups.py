@@ -28,34 +28,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scrubframe.llm import signature_tree as trees
-from scrubframe.llm.shingles import ShingleHasher, mix64
+from scrubframe.llm.shingle_pairs import as_long, linked_pairs, marked_slots, set_digest, table_slot
+from scrubframe.llm.shingles import ShingleHasher
 from scrubframe.llm.tables import id_and_text, read_table
 from scrubframe.operators.components import connected_components
 from scrubframe.session import checkpoint_dir
 
 # A shingle in more than this share of the documents goes last in the order. Only speed depends on it.
 WIDESPREAD_SHARE = 0.001
-# The order looks shingles up in a table of 2 ** TABLE_BITS bits, whatever the corpus size.
-TABLE_BITS = 22
 # Members of one shingle that a tree holds; larger groups are compared block by block.
 BLOCK_ROWS = 4096
 
 
-def _as_long(x: np.ndarray) -> pa.Array:
-    return pa.array(x.view(np.int64))
-
-
-def _table_slot(shingles: np.ndarray) -> np.ndarray:
-    return shingles >> np.uint64(64 - TABLE_BITS)
-
-
-def _digest(shingles: np.ndarray) -> tuple[int, int]:
-    """128 bits that are equal for equal sets."""
-    if not len(shingles):
-        return 0, 0
-    return int(shingles.sum(dtype=np.uint64).view(np.int64)), int(mix64(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64))
-
-
 def _summaries(size: int):
     """Per document its number of shingles and their digest; per batch the shingles many documents share."""
 
@@ -64,7 +48,7 @@ def _summaries(size: int):
         for batch in batches:
             rows, seen, sets = [], set(), []
             for s in hasher.sets(batch.column("text")):
-                digest = _digest(s)
+                digest = set_digest(s)
                 rows.append((len(s), *digest))
                 if digest not in seen:
                     seen.add(digest)
@@ -80,7 +64,7 @@ def _summaries(size: int):
             count = np.diff(np.r_[start, len(together)])
             often = count >= max(4, WIDESPREAD_SHARE * len(rows) / 2)
             none = pa.nulls(int(often.sum()), pa.int64())
-            found = [none, none, none, none, _as_long(together[start[often]]), pa.array(count[often])]
+            found = [none, none, none, none, as_long(together[start[often]]), pa.array(count[often])]
             yield pa.RecordBatch.from_arrays(found, names=_SUMMARY_NAMES)
 
     return run
@@ -100,9 +84,9 @@ def _prefixes(size: int, percent: int, widespread):
             for doc_id, s in zip(batch.column("doc_id").to_pylist(), hasher.sets(batch.column("text"))):
                 if not len(s) or doc_id is None:
                     continue
-                late = last[_table_slot(s)]
+                late = last[table_slot(s)]
                 ordered = np.concatenate([s[~late], s[late]])
-                a, b = _digest(s)
+                a, b = set_digest(s)
                 ids.append(doc_id), low.append(a), high.append(b), sizes.append(len(s))
                 bits.append(trees.signature(s))
                 first.append(ordered[: len(s) - -(-percent * len(s) // 100) + 1].view(np.int64))
@@ -120,51 +104,6 @@ def _prefixes(size: int, percent: int, widespread):
     return run
 
 
-def _sets_of(size: int, wanted):
-    """Shingle sets of the documents whose id falls on a marked slot of the table `wanted`."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = ShingleHasher(size)
-        marked = np.unpackbits(wanted.value).astype(bool)
-        for batch in batches:
-            slots = _table_slot(mix64(batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False).view(np.uint64)))
-            batch = batch.filter(pa.array(marked[slots]))
-            sets = [s.view(np.int64) for s in hasher.sets(batch.column("text"))]
-            lengths = np.cumsum([0, *map(len, sets)], dtype=np.int32)
-            values = np.concatenate(sets) if sets else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(lengths), pa.array(values))], names=["node", "shingles"]
-            )
-
-    return run
-
-
-def _marked_slots(spark: SparkSession, values: DataFrame, mixed: bool):
-    """Broadcast a table of 2 ** TABLE_BITS bits with the slots of all `values` (one long column) set."""
-
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            x = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            yield pa.RecordBatch.from_arrays([_as_long(np.unique(_table_slot(mix64(x) if mixed else x)))], names=["slot"])
-
-    table = np.zeros(1 << TABLE_BITS, dtype=np.uint8)
-    table[values.mapInArrow(slots, "slot long").distinct().toPandas()["slot"].to_numpy(dtype=np.int64)] = 1
-    return spark.sparkContext.broadcast(np.packbits(table))
-
-
-def _linked(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of `pairs (a, b)` whose shingle sets reach the similarity."""
-    spark = pairs.sparkSession
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    wanted = _marked_slots(spark, ends, mixed=True)
-    sets = texts.mapInArrow(_sets_of(size, wanted), "node long, shingles array<long>")
-    sets = sets.join(ends.distinct(), "node", "left_semi")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    union = F.size("set_a") + F.size("set_b") - shared
-    return both.filter(shared * 100 >= union * percent).select("a", "b").distinct()
-
-
 def _bitmaps_allow(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -238,7 +177,7 @@ def similarity_groups(
     members = summary.filter("n_shingles is not null").select("doc_id", "n_shingles", "digest_low", "digest_high")
     frequent = summary.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
     least = WIDESPREAD_SHARE * members.count()
-    widespread = _marked_slots(spark, frequent.filter(F.col("documents") >= least).select("shingle"), mixed=False)
+    widespread = marked_slots(spark, frequent.filter(F.col("documents") >= least).select("shingle"), mixed=False)
 
     digest = ["digest_low", "digest_high"]
     nodes = (
@@ -276,7 +215,7 @@ def similarity_groups(
         .mapInArrow(_bitmaps_allow(percent), "a long, b long")
         .checkpoint()
     )
-    links = _linked(texts, to_smallest, size, percent).checkpoint()
+    links = linked_pairs(texts, to_smallest, size, percent).checkpoint()
     labels = connected_components(links, "a", "b").toDF("node", "label")
 
     apart = (
@@ -303,7 +242,7 @@ def similarity_groups(
         .distinct()
         .checkpoint()
     )
-    more = _linked(texts, candidates, size, percent)
+    more = linked_pairs(texts, candidates, size, percent)
     labels = connected_components(links.union(more), "a", "b").toDF("node", "component_id")
 
     classes = members.filter("n_shingles > 0").groupBy(*digest).agg(F.min("doc_id").alias("node"))
