@@ -8,7 +8,8 @@ the connected components of the links, and the smallest id of each is kept. Step
    which already joins most near copies with one comparison per document and band.
 3. Where nodes of different groups still meet, those outside the largest group are compared with all
    others there. Large meetings are cut into blocks, so no task holds an unbounded one.
-4. Signatures only name pairs; every link is decided on the full sets.
+4. Signatures only name pairs. Those whose bitmaps prove them too different are dropped on the spot, so
+   that a large family of fairly similar texts yields few pairs; the rest is decided on the full sets.
 
 With `BANDS` bands of `PLACES / BANDS` places, a pair at 85 % similarity never meets with a probability of
 about 2e-8; more similar pairs are missed still less often.
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scrubframe.llm import signature_tree as bitmaps
 from scrubframe.llm.shingle_pairs import linked_pairs, set_digest
 from scrubframe.llm.shingles import ShingleHasher
 from scrubframe.llm.super_minhash import band_keys, signatures
@@ -44,18 +46,18 @@ BLOCK_ROWS = 4096
 # Shingle sets whose signatures are computed together.
 SETS_AT_ONCE = 256
 # Bytes of signatures compared at a time.
-COMPARED_BYTES = 1 << 25
+COMPARED_BYTES = 1 << 24
 
 _DIGEST = ["digest_low", "digest_high"]
 
 
 def _signed(size: int):
-    """Per text its number of shingles, their digest, band keys and one byte of each signature place."""
+    """Per text its number of shingles, their digest, band keys, one byte of each signature place, and a bitmap."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = ShingleHasher(size)
         for batch in batches:
-            sets, sizes, digests, keys, marks = [], [], [], [], []
+            sets, sizes, digests, keys, marks, bits = [], [], [], [], [], []
 
             def sign():
                 rows = signatures(sets, PLACES)
@@ -67,24 +69,38 @@ def _signed(size: int):
                 sets.append(shingles)
                 sizes.append(len(shingles))
                 digests.append(set_digest(shingles))
+                bits.append(bitmaps.signature(shingles) if len(shingles) else None)
                 if len(sets) == SETS_AT_ONCE:
                     sign()
             sign()
             bands = pa.ListArray.from_arrays(pa.array(np.arange(0, (len(sizes) + 1) * BANDS, BANDS, dtype=np.int32)), pa.array(np.concatenate(keys).reshape(-1)))
             low, high = (pa.array([d[i] for d in digests], pa.int64()) for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), low, high, bands, pa.array(marks, pa.binary())],
-                names=["doc_id", "n_shingles", *_DIGEST, "bands", "marks"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), low, high, bands, pa.array(marks, pa.binary()), pa.array(bits, pa.binary())],
+                names=["doc_id", "n_shingles", *_DIGEST, "bands", "marks", "bits"],
             )
 
     return run
 
 
-def _marks(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, PLACES)
+class _Sets:
+    """Sizes, signatures and bitmaps of some sets."""
 
+    def __init__(self, rows: pa.RecordBatch, suffix: str = ""):
+        self.size = rows.column(f"size{suffix}").to_numpy()
+        self.marks = np.frombuffer(b"".join(rows.column(f"marks{suffix}").to_pylist()), dtype=np.uint8).reshape(-1, PLACES)
+        self._bits = rows.column(f"bits{suffix}").to_pylist()
+        self._narrow = bitmaps.signatures(self._bits)
 
-def _may_link(size_a: np.ndarray, size_b: np.ndarray, equal: np.ndarray, percent: int) -> np.ndarray:
+    def linkable(self, a: np.ndarray, other: _Sets, b: np.ndarray, percent: int) -> np.ndarray:
+        """Which pairs of the own sets `a` and the other's `b` the bitmaps leave possible."""
+        keep = bitmaps.possible_pairs(self._narrow[a], self.size[a], other._narrow[b], other.size[b], percent)
+        for i in np.flatnonzero(keep & (np.minimum(self.size[a], other.size[b]) > bitmaps.WIDTH)).tolist():
+            keep[i] = bitmaps.possible_in_full(self._bits[a[i]], int(self.size[a[i]]), other._bits[b[i]], int(other.size[b[i]]), percent)
+        return keep
+
+
+def _near(size_a: np.ndarray, size_b: np.ndarray, equal: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of these sizes, with so many equal places in their signatures, can be similar enough."""
     return (100 * np.minimum(size_a, size_b) >= percent * np.maximum(size_a, size_b)) & (equal >= (percent / 100 - MARGIN) * PLACES)
 
@@ -94,8 +110,8 @@ def _likely(percent: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            equal = (_marks(batch.column("marks_a")) == _marks(batch.column("marks_b"))).sum(axis=1)
-            keep = _may_link(batch.column("size_a").to_numpy(), batch.column("size_b").to_numpy(), equal, percent)
+            a, b, row = _Sets(batch, "_a"), _Sets(batch, "_b"), np.arange(batch.num_rows)
+            keep = _near(a.size, b.size, (a.marks == b.marks).sum(axis=1), percent) & a.linkable(row, b, row, percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
     return run
@@ -125,8 +141,8 @@ def _likely_across(percent: int):
 
     def pairs(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
-        node, size, label, guest = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("node", "size", "label", "guest"))
-        marks = _marks(rows.column("marks"))
+        node, label, guest = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("node", "label", "guest"))
+        sets = _Sets(rows)
         starts = _starts(rows)
         found = [np.zeros((2, 0), np.int64)]
         for start, stop in zip(starts.tolist(), [*starts[1:].tolist(), len(node)]):
@@ -134,9 +150,11 @@ def _likely_across(percent: int):
             at_once = max(1, COMPARED_BYTES // (PLACES * max(len(hosts), 1)))
             for i in range(0, len(guests), at_once):
                 g = guests[i : i + at_once, None]
-                equal = (marks[g] == marks[hosts]).sum(axis=2)
-                a, b = np.nonzero(_may_link(size[g], size[hosts], equal, percent) & (label[g] != label[hosts]))
-                found.append(np.stack([node[g[a, 0]], node[hosts[b]]]))
+                equal = (sets.marks[g] == sets.marks[hosts]).sum(axis=2)
+                a, b = np.nonzero(_near(sets.size[g], sets.size[hosts], equal, percent) & (label[g] != label[hosts]))
+                a, b = g[a, 0], hosts[b]
+                keep = sets.linkable(a, sets, b, percent)
+                found.append(np.stack([node[a[keep]], node[b[keep]]]))
         ends = np.sort(np.concatenate(found, axis=1), axis=0)
         return pa.RecordBatch.from_arrays([pa.array(ends[0]), pa.array(ends[1])], names=["a", "b"])
 
@@ -165,7 +183,7 @@ def _across_groups(meetings: DataFrame, labels: DataFrame, nodes: DataFrame, per
     sides = dealt(placed.filter("label != home"), "guests", "hosts", True).union(dealt(placed, "hosts", "guests", False))
     partitions = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sides.join(nodes.select("node", "size", "marks"), "node")
+        sides.join(nodes.select("node", "size", "marks", "bits"), "node")
         .repartition(partitions, *_MEETING)
         .sortWithinPartitions(*_MEETING)
         .mapInArrow(_likely_across(percent), "a long, b long")
@@ -177,18 +195,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """`(doc_id, n_shingles, component_id, kept)`: `component_id` is the smallest id reachable by links."""
     checkpoint_dir(docs.sparkSession)
     texts = id_and_text(docs, id_col, text_col)
-    schema = "doc_id long, n_shingles long, digest_low long, digest_high long, bands array<long>, marks binary"
+    schema = "doc_id long, n_shingles long, digest_low long, digest_high long, bands array<long>, marks binary, bits binary"
     signed = texts.mapInArrow(_signed(size), schema).checkpoint()
 
     classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy(*_DIGEST)
-    nodes = classes.agg(F.min_by(F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bands", "marks"), "doc_id").alias("x")).select(*_DIGEST, "x.*").checkpoint()
+    nodes = classes.agg(F.min_by(F.struct(F.col("doc_id").alias("node"), F.col("n_shingles").alias("size"), "bands", "marks", "bits"), "doc_id").alias("x")).select(*_DIGEST, "x.*").checkpoint()
     placed = nodes.select("node", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.min("node").alias("smallest"), F.count("*").alias("n")).filter("n > 1").drop("n")
     meetings = placed.join(shared, "band").checkpoint()
 
-    ends = nodes.select("node", "size", "marks")
+    ends = nodes.select("node", "size", "marks", "bits")
     pairs = meetings.filter("node != smallest").select(F.col("smallest").alias("a"), F.col("node").alias("b")).distinct()
-    pairs = pairs.join(ends.toDF("a", "size_a", "marks_a"), "a").join(ends.toDF("b", "size_b", "marks_b"), "b")
+    pairs = pairs.join(ends.toDF("a", "size_a", "marks_a", "bits_a"), "a").join(ends.toDF("b", "size_b", "marks_b", "bits_b"), "b")
     pairs = pairs.mapInArrow(_likely(percent), "a long, b long").checkpoint()
     links = linked_pairs(texts, pairs, size, percent).checkpoint()
     labels = connected_components(links, "a", "b").toDF("node", "label")
