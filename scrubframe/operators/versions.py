@@ -15,18 +15,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_versions(df: DataFrame, key: str, version_order: Sequence[str], count_as: str | None = "versions") -> DataFrame:
-    """One row per key: the greatest row under `version_order` (NULL smallest, text by code point).
+def latest_versions(
+    df: DataFrame, key: str | Sequence[str], version_order: Sequence[str], count_as: str | None = "versions"
+) -> DataFrame:
+    """One row per key (one or more columns): the greatest row under `version_order` (NULL smallest, text by code point).
 
     Exact copies collapse into one; `count_as` counts all input rows of the key, copies included.
     """
-    rest = [c for c in df.columns if c != key and c not in version_order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in df.columns if c not in keys and c not in version_order]
     ordered = list(version_order) + rest
     aggs = [F.max(F.struct(*ordered)).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    picked = df.groupBy(key).agg(*aggs)
-    cols = [F.col(key)] + [F.col(f"_latest.{c}").alias(c) for c in df.columns if c != key]
+    picked = df.groupBy(*keys).agg(*aggs)
+    cols = [F.col(k) for k in keys] + [F.col(f"_latest.{c}").alias(c) for c in df.columns if c not in keys]
     if count_as:
         cols.append(F.col(count_as))
     return picked.select(*cols)

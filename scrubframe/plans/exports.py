@@ -10,7 +10,7 @@ from scrubframe.plans.postings import clean_postings
 from scrubframe.plans.sales import clean_sales
 from scrubframe.session import work_dir
 from scrubframe.sources import read_cafe_csv_lines, read_cafe_transactions, read_job_postings
-from scrubframe.sources.csv_files import parse_csv_lines, read_csv, write_csv
+from scrubframe.sources.csv_files import read_csv, store_csv_lines, write_csv
 
 TRANSACTION_FIELDS = (
     "transaction_id",
@@ -31,14 +31,11 @@ REVIEW_SEED = 20240101
 def load_cafe_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Parse raw store export lines into all-text transaction rows.
 
-    Writes the parsed rows to `<output_dir>/raw` and lines with a wrong field count to
-    `<output_dir>/quarantine`, and returns the parsed rows.
+    One pass stores both the parsed rows (`<output_dir>/well_formed=true`) and the lines with a wrong
+    field count (`well_formed=false`). Returns the parsed rows.
     """
-    out = (output_dir or work_dir(spark, "cafe_csv")).rstrip("/")
-    rows, quarantine = parse_csv_lines(read_cafe_csv_lines(spark, data_dir), TRANSACTION_FIELDS)
-    quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
-    rows.write.mode("errorifexists").parquet(f"{out}/raw")
-    return spark.read.parquet(f"{out}/raw")
+    out = output_dir or work_dir(spark, "cafe_csv")
+    return store_csv_lines(read_cafe_csv_lines(spark, data_dir), TRANSACTION_FIELDS, out)[0]
 
 
 def export_sales_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -82,6 +82,18 @@ def widen_salary_range(parsed: DataFrame) -> DataFrame:
     return keyed.join(b, cond, "inner").drop(*KEY_NAMES, *[k + "_b" for k in KEY_NAMES])
 
 
+def company_attributes() -> dict[str, Column]:
+    """What a parsed posting says about its company, besides name, rating and headquarters; NULL if unknown."""
+    return {
+        "company_size": F.col("company_size"),
+        "founded_year": null_if_token("founded", NO_VALUE),
+        "type_of_ownership": null_if_token("type_of_ownership", NO_VALUE_OR_UNKNOWN),
+        "industry": null_if_token("industry", NO_VALUE),
+        "sector": null_if_token("sector", NO_VALUE),
+        "revenue_usd": F.col("revenue_usd"),
+    }
+
+
 def cleaned_posting_rows(parsed_widened: DataFrame, cfg: PostingsConfig = PostingsConfig(), keep: tuple = ()) -> DataFrame:
     """The 22 output columns per posting (plus `keep` columns), before copies are collapsed."""
     values = {
@@ -99,12 +111,7 @@ def cleaned_posting_rows(parsed_widened: DataFrame, cfg: PostingsConfig = Postin
         "hq_country": F.col("hq_country"),
         "hq_state": F.col("hq_state"),
         "hq_city": F.col("hq_city"),
-        "company_size": F.col("company_size"),
-        "founded_year": null_if_token("founded", NO_VALUE),
-        "type_of_ownership": null_if_token("type_of_ownership", NO_VALUE_OR_UNKNOWN),
-        "industry": null_if_token("industry", NO_VALUE),
-        "sector": null_if_token("sector", NO_VALUE),
-        "revenue_usd": F.col("revenue_usd"),
+        **company_attributes(),
         "competitors": null_if_token("competitors", NO_VALUE),
         "job_description": F.col("job_description"),
     }

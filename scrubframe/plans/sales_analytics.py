@@ -9,6 +9,7 @@ month how much was sold, how late rows arrive and how tickets are distributed.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from scrubframe.operators.metrics import fold_groups, month_index
 from scrubframe.operators.versions import latest_versions, merge_latest
 from scrubframe.plans.sales import cleaned_sales_cte
 from scrubframe.session import work_dir
-from scrubframe.sources import read_cafe_transactions
+from scrubframe.sources import CAFE_TRANSACTIONS_SCHEMA, read_cafe_transactions
 from scrubframe.sources.tables import path_exists
 
 # Order that decides which delivered version of a transaction is the latest.
@@ -63,8 +64,8 @@ def latest_transaction_versions(raw: DataFrame) -> DataFrame:
     return latest_versions(raw.select(*RAW_COLUMNS), "transaction_id", VERSION_ORDER, "versions")
 
 
-def clean_keyed_rows(latest_raw: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
-    """Clean latest raw rows as the sales cleaning does and type the date."""
+def clean_keyed_rows(latest_raw: DataFrame, cfg: SalesConfig = SalesConfig(), keep: Sequence[str] = ("ingested_at",)) -> DataFrame:
+    """Clean latest raw rows as the sales cleaning does and type the date; the raw columns in `keep` stay."""
     cleaned = impute_sales(latest_raw, cfg)
     return cleaned.select(
         "transaction_id",
@@ -76,7 +77,7 @@ def clean_keyed_rows(latest_raw: DataFrame, cfg: SalesConfig = SalesConfig()) ->
         F.col("new_payment_method").alias("payment_method"),
         F.col("new_location").alias("location"),
         read_iso_date("new_transaction_date").alias("transaction_date"),
-        "ingested_at",
+        *keep,
     )
 
 
@@ -142,11 +143,9 @@ class KeyedSalesTable:
             pending.unpersist()
 
     def table(self) -> DataFrame:
-        """The cleaned keyed table."""
+        """The cleaned keyed table; empty before the first delivery."""
         current = self.current_raw()
-        if current is None:
-            raise ValueError(f"no batch has been applied to {self.path}")
-        return clean_keyed_rows(current)
+        return clean_keyed_rows(self.spark.createDataFrame([], CAFE_TRANSACTIONS_SCHEMA) if current is None else current)
 
 
 def upsert_cleaned_sales(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:

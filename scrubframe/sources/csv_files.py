@@ -75,12 +75,12 @@ def header_key(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, "[ _]", ""))
 
 
-def parse_csv_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Parse lines `(file_name, line_number, line)` of CSV files into rows of `fields`.
+def parse_csv_lines(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Parse lines `(file_name, line_number, line)` of CSV files; adds `well_formed` and a column per field.
 
     The first line of each file is its header; columns are placed by header position. Empty lines,
-    lines starting with '#' and repeats of the header are skipped. Returns `(rows, quarantine)`,
-    the quarantine holding lines with another number of fields than `fields`.
+    lines starting with '#' and repeats of the header are skipped. Lines with another number of fields
+    than `fields` are not well-formed, and their fields are NULL.
     """
     stripped = lines.withColumn("_text", strip_line(F.col("line")))
     headers = stripped.groupBy("file_name").agg(F.min_by("_text", "line_number").alias("_header"))
@@ -95,13 +95,27 @@ def parse_csv_lines(lines: DataFrame, fields: Sequence[str]) -> tuple[DataFrame,
     )
     body = body.withColumn("_fields", split_fields(F.col("_text")))
     good = F.size("_fields") == F.lit(len(fields))
-    rows = body.filter(good).select(
+    return body.select(
         "file_name",
         "line_number",
+        "line",
+        good.alias("well_formed"),
         *[
-            F.when(F.col(f"_pos_{i}") > 0, unquote(F.element_at("_fields", F.col(f"_pos_{i}").cast("int")))).alias(f)
+            F.when(good & (F.col(f"_pos_{i}") > 0), unquote(F.element_at("_fields", F.col(f"_pos_{i}").cast("int")))).alias(f)
             for i, f in enumerate(fields)
         ],
     )
-    quarantine = body.filter(~good).select("file_name", "line_number", "line")
-    return rows, quarantine
+
+
+def store_csv_lines(lines: DataFrame, fields: Sequence[str], path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse CSV lines once, store them under `path` (which must not exist yet), and return what is stored.
+
+    The first table holds the rows of `fields` with their file name and line number, the second, the
+    quarantine, the lines with a wrong number of fields as they came.
+    """
+    parsed = parse_csv_lines(lines, fields)
+    kept_line = F.when(~F.col("well_formed"), F.col("line"))
+    parsed.withColumn("line", kept_line).write.mode("errorifexists").partitionBy("well_formed").parquet(path)
+    stored = lines.sparkSession.read.schema(parsed.schema).parquet(path)
+    rows = stored.filter("well_formed").select("file_name", "line_number", *fields)
+    return rows, stored.filter("not well_formed").select("file_name", "line_number", "line")

@@ -24,7 +24,7 @@ from scrubframe.functions import fold
 from scrubframe.plans.postings import cleaned_posting_rows, distinct_ignoring_case, parse_postings, widen_salary_range
 from scrubframe.session import work_dir
 from scrubframe.sources import JOB_POSTINGS_SCHEMA, table_path
-from scrubframe.streaming.sources import file_stream, run_until_caught_up
+from scrubframe.streaming.sources import file_stream, read_stored, run_until_caught_up
 
 # Hash buckets of the cleaned table; a micro-batch rewrites only the buckets it touches. Choose more for
 # a larger table, so that a batch of new scrapes touches a small share, and keep the number for its life.
@@ -73,7 +73,8 @@ def stream_clean_postings(
         )
 
     run_until_caught_up(parsed.writeStream.foreachBatch(per_batch), checkpoint)
-    return spark.read.parquet(f"{out}/cleaned").select(*CLEANED_POSTING_COLUMNS)
+    empty = parse_postings(spark.createDataFrame([], JOB_POSTINGS_SCHEMA))
+    return read_stored(spark, f"{out}/cleaned", clean_bucket_rows(empty, buckets).schema).select(*CLEANED_POSTING_COLUMNS)
 
 
 def stream_clean_postings_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from scrubframe.functions import is_token, read_double, read_iso_date, utc_date
 from scrubframe.operators.cleaning import impute_sales
 from scrubframe.session import work_dir
 from scrubframe.sources import CAFE_TRANSACTIONS_SCHEMA, table_path
-from scrubframe.streaming.sources import append_new_rows, file_stream, run_until_caught_up
+from scrubframe.streaming.sources import append_new_rows, file_stream, read_stored, run_until_caught_up
 
 # A row loaded more than this many days after its sales day is late.
 LATE_AFTER_DAYS = 7
@@ -58,7 +58,7 @@ def stream_clean_sales(
     cleaned = clean_rows(with_row_key(file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger)))
     writer = cleaned.writeStream.foreachBatch(lambda batch, _: append_new_rows(batch, sink, "row_key", "load_month", ["load_month"]))
     run_until_caught_up(writer, checkpoint)
-    return spark.read.parquet(sink).drop("row_key", "load_month")
+    return read_stored(spark, sink, cleaned.schema).drop("row_key", "load_month")
 
 
 def stream_store_daily_revenue(
@@ -74,11 +74,7 @@ def stream_store_daily_revenue(
     marked = dated.withColumn("late", F.datediff(utc_date("ingested_at"), F.col("transaction_date")) > F.lit(LATE_AFTER_DAYS))
     writer = marked.writeStream.foreachBatch(lambda batch, _: append_new_rows(batch, output, "row_key", "load_month", ["late", "load_month"]))
     run_until_caught_up(writer, checkpoint)
-    return store_daily_revenue_result(spark, output)
-
-
-def store_daily_revenue_result(spark: SparkSession, output: str) -> DataFrame:
-    on_time = spark.read.parquet(output).filter(~F.col("late").cast("boolean"))
+    on_time = read_stored(spark, output, marked.schema).filter(~F.col("late"))
     return on_time.groupBy("store_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("total_spent").alias("revenue")
     )
@@ -116,12 +112,7 @@ def stream_quality_counts(
     out = output.rstrip("/")
     flags = load_quality_flags(file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger))
     run_until_caught_up(flags.writeStream.format("parquet").outputMode("append"), checkpoint, f"{out}/flags")
-    return quality_counts_result(spark, out)
-
-
-def quality_counts_result(spark: SparkSession, output: str) -> DataFrame:
-    flags = spark.read.parquet(f"{output.rstrip('/')}/flags")
-    return flags.groupBy("load_date").agg(
+    return read_stored(spark, f"{out}/flags", flags.schema).groupBy("load_date").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("_missing").alias("missing_rows"),
         F.count_if("_unreadable").alias("unreadable_rows"),

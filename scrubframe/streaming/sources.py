@@ -24,6 +24,11 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_
     return reader.parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has stored under `path` so far; no rows if that is nothing yet, or only an aborted write."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def append_new_rows(batch: DataFrame, path: str, key: str, period: str, partition_by: list[str]) -> None:
     """Append the rows of a micro-batch whose key is not stored yet for the same period.
 
@@ -32,10 +37,9 @@ def append_new_rows(batch: DataFrame, path: str, key: str, period: str, partitio
     """
     spark = batch.sparkSession
     new = batch.dropDuplicates([key])
-    if path_exists(spark, path):
-        periods = [r[0] for r in batch.select(period).distinct().collect()]
-        stored = spark.read.parquet(path).filter(F.col(period).isin(periods)).select(key)
-        new = new.join(stored, key, "left_anti")
+    periods = [r[0] for r in batch.select(period).distinct().collect()]
+    stored = read_stored(spark, path, batch.schema).filter(F.col(period).isin(periods)).select(key)
+    new = new.join(stored, key, "left_anti")
     # Few files per partition; large partitions are still split over tasks.
     new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 

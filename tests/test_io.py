@@ -11,7 +11,7 @@ from oracle import normalized
 from scrubframe.plans import exports as X
 from scrubframe.plans import postings as J
 from scrubframe.plans import sales as S
-from scrubframe.sources.csv_files import parse_csv_lines, read_csv, write_csv
+from scrubframe.sources.csv_files import store_csv_lines, read_csv, write_csv
 
 FIELDS = X.TRANSACTION_FIELDS
 
@@ -67,17 +67,17 @@ def brute_force_parse(lines):
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_load_cafe_csv_matches_brute_force(spark, request, folder):
+def test_load_cafe_csv_matches_brute_force(spark, request, tmp_path, folder):
     d = request.getfixturevalue(folder)
     con = duckdb.connect()
     lines = con.execute(f"SELECT file_name, line_number, line FROM read_parquet('{os.path.join(d, 'cafe_csv_lines.parquet')}')").fetchall()
     want_rows, want_bad = brute_force_parse(lines)
-    rows, bad = parse_csv_lines(X.read_cafe_csv_lines(spark, d), FIELDS)
+    rows, bad = store_csv_lines(X.read_cafe_csv_lines(spark, d), FIELDS, str(tmp_path / "lines"))
     assert Counter(tuple(r) for r in rows.collect()) == Counter(want_rows)
     assert Counter(tuple(r) for r in bad.collect()) == Counter(want_bad)
 
 
-def test_csv_edge_lines(spark):
+def test_csv_edge_lines(spark, tmp_path):
     # Made-up export lines for the test: BOM header in another order, quotes, CR, comments, junk.
     lines = [
         ("f1", 1, '﻿Transaction Date,item,Quantity,price_per_unit,Total Spent,PAYMENT_METHOD,Location,Transaction ID\r'),
@@ -89,7 +89,7 @@ def test_csv_edge_lines(spark):
         ("f1", 7, "2023-01-03,Tea,2,1.5,3.0,Cash,In-store"),
     ]
     df = spark.createDataFrame(lines, "file_name string, line_number bigint, line string")
-    rows, bad = parse_csv_lines(df, FIELDS)
+    rows, bad = store_csv_lines(df, FIELDS, str(tmp_path / "lines"))
     got = {r.line_number: r for r in rows.collect()}
     assert set(got) == {2, 6}
     assert (got[2].item, got[2].location, got[2].transaction_id, got[2].transaction_date) == ("Tea, hot", " In-store ", "T1", "2023-01-01")

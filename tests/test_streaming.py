@@ -8,6 +8,7 @@ import pytest
 
 from oracle import assert_same_rows
 from scrubframe.plans import postings as J
+from scrubframe.plans.sales_analytics import upsert_cleaned_sales
 from scrubframe.streaming import postings_stream as PS
 from scrubframe.streaming import sales_stream as SS
 
@@ -91,3 +92,37 @@ def test_postings_stream_replayed_batches_change_nothing(spark, sf001, tmp_path)
     # A fresh checkpoint makes every batch run again into the same output, as after a lost commit.
     again = PS.stream_clean_postings(spark, str(src), run + "/out", run + "/ck_second", max_files_per_trigger=6)
     assert_same_rows(again, J.CLEANED_POSTINGS_SQL, sf001)
+
+
+def test_empty_tables_give_empty_results(spark, sf001, tmp_path):
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    for table in ("cafe_transactions", "job_postings"):
+        pq.write_table(pq.read_table(os.path.join(sf001, f"{table}.parquet")).slice(0, 0), folder / f"{table}.parquet")
+    full = {job: job(spark, sf001).schema.simpleString() for job in (SS.stream_clean_sales_job, PS.stream_clean_postings_job)}
+    jobs = [SS.stream_store_daily_revenue_job, SS.stream_quality_counts_job, upsert_cleaned_sales, *full]
+    for job in jobs:
+        result = job(spark, str(folder))
+        assert result.count() == 0
+        assert job not in full or result.schema.simpleString() == full[job]
+
+
+@pytest.mark.parametrize("leftover", [None, "_temporary/0/_temporary/attempt_0/part-0.parquet"])
+def test_sales_streams_go_on_after_storing_nothing(spark, sf001, tmp_path, leftover):
+    """A first batch without readable dates stores no revenue rows, and a first write can be cut off."""
+    rows = pq.read_table(os.path.join(sf001, "cafe_transactions.parquet"))
+    undated = pc.fill_null(pc.match_substring_regex(rows["transaction_date"], "[/.]"), False)
+    src, run = tmp_path / "src", tmp_path / "run"
+    src.mkdir()
+    parts = [rows.filter(undated), rows.filter(pc.invert(undated))]
+    for number, part in enumerate(parts):
+        pq.write_table(part, src / f"part-{number}.parquet")
+        if leftover and not number:
+            for sink in ("rev", "sink"):
+                (run / sink / leftover).parent.mkdir(parents=True)
+                (run / sink / leftover).write_bytes(b"PAR1")
+        revenue = SS.stream_store_daily_revenue(spark, str(src), f"{run}/rev", f"{run}/rev_ck")
+        sink = SS.stream_clean_sales(spark, str(src), f"{run}/sink", f"{run}/sink_ck")
+        assert (revenue.count() > 0) == bool(number)
+    assert_same_rows(revenue, SS.STREAM_STORE_DAILY_REVENUE_SQL, sf001)
+    assert_same_rows(sink, SS.STREAM_CLEAN_SALES_SQL, sf001)
