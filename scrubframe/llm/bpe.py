@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.llm.word_cache import ROWS_OUT, WordCache, WordSplitter, byte_symbols, tokenizer_file
+from scrubframe.llm.worker_memory import frugal
 from scrubframe.llm.tables import id_and_text, read_table
 
 _BREAK = -1
@@ -110,7 +111,7 @@ def encode(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "do
                 rows = batch.column("doc_id").slice(start, len(ids))
                 yield pa.RecordBatch.from_arrays([rows, pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(run, "doc_id long, ids binary")
+    return id_and_text(docs, id_col, text_col).mapInArrow(frugal(run), "doc_id long, ids binary")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -131,7 +132,7 @@ def decode(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
                 text = pa.array(texts, pa.binary()).cast(pa.string())
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("ids"), text], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids binary, text string")
+    return encoded.select("doc_id", "ids").mapInArrow(frugal(run), "doc_id long, ids binary, text string")
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scrubframe.llm.shingles import ShingleHasher, mix64
+from scrubframe.llm.worker_memory import frugal
 
 # Values are looked up in a table of 2 ** TABLE_BITS bits, however many there are.
 TABLE_BITS = 22
@@ -71,7 +72,7 @@ def linked_pairs(texts: DataFrame, pairs: DataFrame, size: int, percent: int) ->
     spark = pairs.sparkSession
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     wanted = marked_slots(spark, ends, mixed=True)
-    sets = texts.mapInArrow(_sets_of(size, wanted), "node long, shingles array<long>")
+    sets = texts.mapInArrow(frugal(_sets_of(size, wanted)), "node long, shingles array<long>")
     sets = sets.join(ends.distinct(), "node", "left_semi")
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     shared = F.size(F.array_intersect("set_a", "set_b"))

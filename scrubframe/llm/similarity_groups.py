@@ -31,6 +31,7 @@ from scrubframe.llm import signature_tree as trees
 from scrubframe.llm.shingle_pairs import as_long, linked_pairs, marked_slots, set_digest, table_slot
 from scrubframe.llm.shingles import ShingleHasher
 from scrubframe.llm.tables import id_and_text, read_table
+from scrubframe.llm.worker_memory import frugal
 from scrubframe.operators.components import connected_components
 from scrubframe.session import checkpoint_dir
 
@@ -38,6 +39,8 @@ from scrubframe.session import checkpoint_dir
 WIDESPREAD_SHARE = 0.001
 # Members of one shingle that a tree holds; larger groups are compared block by block.
 BLOCK_ROWS = 4096
+# Candidate pairs that a task holds before it passes them on.
+PAIRS_HELD = 1_000_000
 
 
 def _summaries(size: int):
@@ -141,14 +144,27 @@ def _tree_pairs(percent: int):
         rows = pa.Table.from_batches(batches).combine_chunks().to_batches()[0]
         node, size, label = (rows.column(c).to_numpy() for c in ("node", "size", "label"))
         bitmaps = rows.column("bits").to_pylist()
-        found: dict[tuple[int, int], bool] = {}
+
+        def distinct(ends: list[np.ndarray]) -> pa.RecordBatch:
+            i, j = np.concatenate([np.zeros((2, 0), np.int64), *ends], axis=1)
+            low, high = np.minimum(node[i], node[j]), np.maximum(node[i], node[j])
+            order = np.lexsort((high, low))
+            new = np.r_[True, (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0)][: len(order)]
+            one = order[new]
+            keep = np.ones(len(one), dtype=bool)
+            for k in np.flatnonzero(np.minimum(size[i[one]], size[j[one]]) > trees.WIDTH).tolist():
+                a, b = i[one[k]], j[one[k]]
+                keep[k] = trees.possible_in_full(bitmaps[a], int(size[a]), bitmaps[b], int(size[b]), percent)
+            return pa.RecordBatch.from_arrays([pa.array(low[one[keep]]), pa.array(high[one[keep]])], names=["a", "b"])
+
+        ends, held = [], 0
         for left, right in trees.similar_candidates(_group_numbers(rows), size, label, trees.signatures(bitmaps), percent):
-            for i, j in zip(left.tolist(), right.tolist()):
-                pair = (int(min(node[i], node[j])), int(max(node[i], node[j])))
-                if pair not in found:
-                    found[pair] = trees.possible_in_full(bitmaps[i], int(size[i]), bitmaps[j], int(size[j]), percent)
-        a, b = ([pair[k] for pair, possible in found.items() if possible] for k in (0, 1))
-        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+            ends.append(np.stack([left, right]))
+            held += len(left)
+            if held >= PAIRS_HELD:
+                yield distinct(ends)
+                ends, held = [], 0
+        yield distinct(ends)
 
     return run
 
@@ -173,7 +189,7 @@ def similarity_groups(
     checkpoint_dir(spark)
     texts = id_and_text(docs, id_col, text_col)
 
-    summary = texts.mapInArrow(_summaries(size), ", ".join(f"{c} long" for c in _SUMMARY_NAMES)).checkpoint()
+    summary = texts.mapInArrow(frugal(_summaries(size)), ", ".join(f"{c} long" for c in _SUMMARY_NAMES)).checkpoint()
     members = summary.filter("n_shingles is not null").select("doc_id", "n_shingles", "digest_low", "digest_high")
     frequent = summary.filter("shingle is not null").groupBy("shingle").agg(F.sum("documents").alias("documents"))
     least = WIDESPREAD_SHARE * members.count()
@@ -182,7 +198,7 @@ def similarity_groups(
     digest = ["digest_low", "digest_high"]
     nodes = (
         texts.mapInArrow(
-            _prefixes(size, percent, widespread),
+            frugal(_prefixes(size, percent, widespread)),
             "node long, digest_low long, digest_high long, size long, bits binary, first array<long>",
         )
         .groupBy(*digest)
@@ -212,7 +228,7 @@ def similarity_groups(
     to_smallest = (
         to_smallest.join(bitmaps.toDF("a", "size_a", "bits_a"), "a")
         .join(bitmaps.toDF("b", "size_b", "bits_b"), "b")
-        .mapInArrow(_bitmaps_allow(percent), "a long, b long")
+        .mapInArrow(frugal(_bitmaps_allow(percent)), "a long, b long")
         .checkpoint()
     )
     links = linked_pairs(texts, to_smallest, size, percent).checkpoint()
@@ -238,7 +254,7 @@ def similarity_groups(
     candidates = (
         crossing.repartition(partitions, *_GROUP)
         .sortWithinPartitions(*_GROUP, "size")
-        .mapInArrow(_tree_pairs(percent), "a long, b long")
+        .mapInArrow(frugal(_tree_pairs(percent)), "a long, b long")
         .distinct()
         .checkpoint()
     )
