@@ -3,6 +3,10 @@
 `STAGES` lists the steps in order. Each takes `(spark, docs, sf_dir)` and returns a DataFrame with the
 columns of `documents`; the last returns token ids instead. `run` stores every step's result as
 Parquet and reads it back, so a failure later on repeats nothing before it.
+
+Defined results: null and empty texts are not toxic, but have no language, so the second step drops them. Rows
+that share an id, or have none, are dealt with as `keep_one_of_each_group` says; the other steps judge every row
+alone. Without labels nothing is toxic, without stated languages none is wanted, and empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -43,11 +47,22 @@ def keep_wanted_languages(
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    copies = similarity_groups.similarity_groups(docs).filter("doc_id != component_id").select("doc_id").checkpoint()
+    """Keep one document of every group of near duplicates: the one with the smallest id.
+
+    Rows that share an id are one document. Rows without an id are known by their text instead; of their
+    group, a document with an id stays if there is one.
+    """
+    by_text = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("_document", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    copies = similarity_groups.similarity_groups(keyed, "_document").filter("doc_id != component_id").select(F.col("doc_id").alias("_document")).distinct().checkpoint()
     if copies.count() <= BROADCAST_ROWS:
         copies = F.broadcast(copies)
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = keyed.join(copies, "_document", "left_anti")
+    repeated = kept.groupBy("_document").count().filter("count > 1").select("_document").checkpoint()
+    if repeated.isEmpty():
+        return kept.select(*docs.columns)
+    one_each = kept.join(repeated, "_document", "left_semi").groupBy("_document").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(repeated, "_document", "left_anti").select(*docs.columns).union(one_each.select("row.*"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
