@@ -19,9 +19,9 @@ import regex
 from tokenizers import Tokenizer
 
 # Words remembered from batch to batch in one task.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 # Bytes of text taken apart together; a longer text is taken alone.
-TEXT_AT_ONCE = 4_000_000
+TEXT_AT_ONCE = 1_000_000
 # Rows per output batch; a row holds all ids of a text.
 ROWS_OUT = 1_000
 
