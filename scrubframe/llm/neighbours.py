@@ -2,8 +2,8 @@
 
 Distinct vectors are dealt over shards by hash; each shard's graph is built by one task and stored as
 one row of flat arrays. Every query visits every shard, rows of a shard following its graph in one
-stream, and the shards' finds are merged. The number of shards is the session's number of shuffle
-partitions: raise that with the table, so that a shard fits in a task's memory.
+stream, and the shards' finds are merged. There are as many shards as the counted vectors fill, so a
+shard takes the same memory and finds its vectors equally well in tables of any size.
 
 Equal vectors are one node that keeps as many of their smallest ids as an answer can need, so a
 vector shared by many rows neither hides others in the graph nor crowds a task.
@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scrubframe.llm.small_world import SmallWorld, lengthened
+from scrubframe.llm.small_world import SmallWorld, scaled
 from scrubframe.llm.tables import read_table
 from scrubframe.session import checkpoint_dir
 
 EF_SEARCH = 64
+# Vectors in a shard, about.
+SHARD_VECTORS = 5_000
 
 _INDEX = "dimension int, shard int, vectors binary, ids array<array<long>>, sizes array<int>, neighbours array<binary>"
 
@@ -68,9 +70,11 @@ def _build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
 
-def build_index(vectors: DataFrame, most: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def build_index(
+    vectors: DataFrame, most: int, id_col: str = "vec_id", vector_col: str = "embedding", shard_vectors: int = SHARD_VECTORS
+) -> DataFrame:
     """The stored index: a row of flat arrays per shard and dimension, for answers of up to `most` rows."""
-    shards = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = max(1, -(-vectors.count() // shard_vectors))
     same_vector = Window.partitionBy("vector").orderBy("vec_id")
     nodes = (
         usable(vectors, id_col, vector_col)
@@ -91,7 +95,7 @@ class _Shard:
         self.vectors = np.frombuffer(row["vectors"]).reshape(-1, dimension)
         self.ids = row["ids"]
         links = [np.frombuffer(x, np.int32).reshape(size, -1) for x, size in zip(row["neighbours"], row["sizes"])]
-        self.graph = SmallWorld(lengthened(self.vectors), row["sizes"], links)
+        self.graph = SmallWorld(scaled(self.vectors), row["sizes"], links)
 
     def answer(self, query_id: int, vector: np.ndarray, most: int) -> list[tuple[int, int, float]]:
         nodes = self.graph.nearest(vector, max(EF_SEARCH, most + 1))
@@ -120,8 +124,11 @@ def _search(most: int):
 
 
 def nearest(index: DataFrame, queries: DataFrame, most: int, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """`(query_id, rank, vec_id, score)`: up to `most` nearest rows of each query, itself left out."""
-    shards = int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """`(query_id, rank, vec_id, score)`: up to `most` nearest rows of each query, itself left out.
+
+    `index` is read twice, so it should be stored or checkpointed.
+    """
+    shards = 1 + (index.agg(F.max("shard")).first()[0] or 0)
     stored = index.select("dimension", "shard", F.lit(None).cast("long").alias("query_id"), F.lit(None).cast("array<double>").alias("vector"), F.struct(*index.columns).alias("index"))
     asked = usable(queries, id_col, vector_col).distinct().select(
         F.size("vector").alias("dimension"),

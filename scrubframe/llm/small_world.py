@@ -3,8 +3,8 @@
 Nodes are ordered by level, highest first, so the nodes of level `l` are the first `sizes[l]` rows and
 each level's neighbours are one array with a row per node (-1 where unused).
 
-Nearness is the largest inner product. Each vector gets one more component that brings all to the
-same length, which makes the nearest by angle, by distance and by inner product the same.
+Nearness is the largest inner product, for links as for queries. Long vectors thus get the most links,
+and they are what most searches look for.
 """
 
 from __future__ import annotations
@@ -17,9 +17,9 @@ LINKS = 16
 EF_BUILD = 64
 
 
-def lengthened(vectors: np.ndarray) -> np.ndarray:
-    squares = (vectors**2).sum(axis=1)
-    return np.column_stack([vectors, np.sqrt(np.maximum(squares.max(initial=0.0) - squares, 0.0))]).astype(np.float32)
+def scaled(vectors: np.ndarray) -> np.ndarray:
+    """In single precision, with a largest component of 1. One factor for all leaves their order by nearness as it is."""
+    return (vectors / max(np.abs(vectors).max(initial=0.0), np.finfo(float).tiny)).astype(np.float32)
 
 
 class SmallWorld:
@@ -35,7 +35,7 @@ class SmallWorld:
         order = np.argsort(-levels, kind="stable")
         sizes = [int((levels >= level).sum()) for level in range(levels.max(initial=0) + 1)]
         width = [2 * LINKS] + [LINKS] * (len(sizes) - 1)
-        graph = cls(lengthened(vectors[order]), sizes, [np.full((s, w), -1, dtype=np.int32) for s, w in zip(sizes, width)])
+        graph = cls(scaled(vectors[order]), sizes, [np.full((s, w), -1, dtype=np.int32) for s, w in zip(sizes, width)])
         graph._near = [np.full(x.shape, np.inf, dtype=np.float32) for x in graph.neighbours]
         for node in range(1, n):
             graph._insert(node, int(levels[order[node]]))
@@ -107,7 +107,7 @@ class SmallWorld:
         return sorted(best, reverse=True)
 
     def nearest(self, vector: np.ndarray, ef: int) -> list[int]:
-        point, entry = np.append(vector, 0.0).astype(np.float32), 0
+        point, entry = scaled(vector), 0
         for level in range(len(self.sizes) - 1, 0, -1):
             entry = self._search(point, entry, 1, level)[0][1]
         return [x for _, x in self._search(point, entry, ef, 0)]

@@ -87,6 +87,10 @@ def test_token_files_round_trip(spark, docs, tmp_path):
         expected[i] = (at, zlib.crc32(np.array(ids, "<u4").tobytes()))
         at += len(ids)
     assert {r.doc_id: (r.start, r.crc) for r in got.collect()} == expected
+    chosen = sorted(expected)[3::40]
+    alone = token_files.read_documents(spark, path, [*chosen, -5]).select("doc_id", F.crc32("ids").alias("crc")).collect()
+    assert {r.doc_id: r.crc for r in alone} == {i: expected[i][1] for i in chosen}
+    assert token_files.read_documents(spark, path, []).count() == 0
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 60, 20_000])
@@ -100,6 +104,21 @@ def test_grammar_reads_any_range(n):
     assert n < 20_000 or len(packed.symbols) < n
 
 
+def test_grammar_leaves_no_frequent_pair():
+    rng = np.random.default_rng(5)
+    passage = rng.integers(3, 900, 700)
+    parts = [x for _ in range(30) for x in (rng.integers(3, 60, 300), passage, [2])]
+    ids = np.concatenate([*parts, np.full(999, 7)])
+    packed = grammar.compress(ids, 1000, 2)
+    assert packed.ids().tolist() == ids.tolist()
+    assert packed.expanded.max() >= 500 and 2 not in packed.rules
+    uses, last = defaultdict(int), {}
+    for i, pair in enumerate(zip(packed.symbols.tolist(), packed.symbols[1:].tolist())):
+        if 2 not in pair and last.get(pair) != i - 1:
+            uses[pair], last[pair] = uses[pair] + 1, i
+    assert max(uses.values()) < grammar.LEAST_USES
+
+
 def test_token_counts_match_a_unigram_tokenizer(docs):
     scores = token_counts.piece_scores()
     unigram = Tokenizer(models.Unigram([("<unk>", -100.0), *scores.items()], 0, False))
@@ -252,3 +271,23 @@ def test_classifiers_on_odd_texts(spark, docs):
     aimed = toxicity.ToxicityModel({"oaf": 6.0})
     assert aimed.score("you oaf") > aimed.score("an oaf") > aimed.score("he said oaf") > aimed.score("a friend")
     assert aimed.score("not an oaf") < aimed.score("an oaf")
+
+
+@pytest.mark.parametrize("lengths", ["equal", "normal", "unequal"])
+def test_neighbours_recall_on_full_shards(spark, lengths):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(2 * neighbours.SHARD_VECTORS, 48))
+    if lengths == "equal":
+        points /= np.linalg.norm(points, axis=1)[:, None]
+    if lengths == "unequal":
+        points *= np.exp(rng.normal(size=(len(points), 1)))
+    table = spark.createDataFrame(enumerate(points.tolist()), "vec_id long, embedding array<double>")
+    found = defaultdict(set)
+    for r in neighbours.nearest(neighbours.build_index(table, 20).checkpoint(), table.filter("vec_id % 100 = 0"), 20).collect():
+        found[r.query_id].add(r.vec_id)
+    right = 0
+    for i in range(0, len(points), 100):
+        scores = points @ points[i]
+        scores[i] = -np.inf
+        right += len(found[i] & set(np.argsort(-scores)[:20].tolist()))
+    assert right >= 0.9 * 20 * len(found)
