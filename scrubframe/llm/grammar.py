@@ -1,8 +1,9 @@
-"""Re-Pair grammar compression of token ids: frequent pairs become new symbols, again and again.
+"""Re-Pair grammar compression of token ids: frequent pairs become new symbols, until none is left.
 
-Every round counts the pairs of neighbouring symbols, gives each frequent one a symbol of its own
-and replaces its occurrences; where two overlap, the more frequent one wins. The rules and the
-length each one expands to allow any range of ids to be read without expanding the rest.
+Every pass counts the pairs of neighbouring symbols, gives frequent ones a symbol of their own and
+replaces their occurrences; where two overlap, the more frequent one wins and the other waits. Passes
+go on until no pair occurs often enough to pay for its rule. The rules and the length each one expands
+to allow any range of ids to be read without expanding the rest.
 """
 
 from __future__ import annotations
@@ -11,49 +12,55 @@ from dataclasses import dataclass
 
 import numpy as np
 
-ROUNDS = 6
-# A pair gets a rule if it can be replaced this often in a block.
-LEAST_USES = 16
-_SLOT_BITS = 20
-_SLOTS = 1 << _SLOT_BITS
-# An odd factor that spreads pairs over the slots.
-_SPREAD = np.int64(0x1E3779B97F4A7C15)
+# A rule is stored as three numbers and each use of it saves one.
+LEAST_USES = 4
+# Odd factors that spread pairs over the slots of a count table, another one in every pass.
+_SPREAD = 0x1E3779B97F4A7C15
+_NEXT_SPREAD = 0x2545F4914F6CDD1E
+
+
+def _ranges(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, 2, ... up to each size, laid end to end."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 @dataclass
 class Grammar:
-    """`symbols` below `terminals` are ids; symbol `terminals + r` stands for the pair `rules[r]`."""
+    """`symbols` below `terminals` are ids; symbol `terminals + r` stands for the pair `rules[r]`.
+
+    `expanded[r]` is the number of ids that rule `r` stands for.
+    """
 
     terminals: int
     rules: np.ndarray
+    expanded: np.ndarray
     symbols: np.ndarray
 
-    def __post_init__(self):
-        flat = self._expand_rules(np.arange(self.terminals, self.terminals + len(self.rules)))
-        self._flat = np.concatenate([np.arange(self.terminals), flat])
-        ends = np.cumsum(self.lengths)
-        self._offset = ends - self.lengths
-
-    def _expand_rules(self, symbols: np.ndarray) -> np.ndarray:
-        """Ids of some rules laid end to end; sets the length of every symbol on the way."""
-        lengths = np.ones(self.terminals + len(self.rules), dtype=np.int64)
-        for r, (a, b) in enumerate(self.rules.tolist(), self.terminals):
-            lengths[r] = lengths[a] + lengths[b]
-        self.lengths = lengths
-        while len(at := np.flatnonzero(symbols >= self.terminals)):
-            pairs = self.rules[symbols[at] - self.terminals]
-            symbols = np.insert(symbols, at + 1, pairs[:, 1])
-            symbols[at + np.arange(len(at))] = pairs[:, 0]
-        return symbols
+    def lengths(self, symbols: np.ndarray) -> np.ndarray:
+        out = np.ones(len(symbols), dtype=np.int64)
+        at = np.flatnonzero(symbols >= self.terminals)
+        out[at] = self.expanded[symbols[at] - self.terminals]
+        return out
 
     def expand(self, symbols: np.ndarray) -> np.ndarray:
-        lengths = self.lengths[symbols]
-        shift = self._offset[symbols] - (np.cumsum(lengths) - lengths)
-        return self._flat[np.repeat(shift, lengths) + np.arange(lengths.sum())].astype("<u4")
-
-    def ids(self, start: int = 0, stop: int | None = None) -> np.ndarray:
+        """The ids that some symbols stand for. The lengths say where each half of a rule goes."""
+        lengths = self.lengths(symbols)
+        out, place = np.zeros(lengths.sum(), dtype="<u4"), np.cumsum(lengths) - lengths
+        while len(symbols):
+            is_id = symbols < self.terminals
+            out[place[is_id]] = symbols[is_id]
+            pairs, place = self.rules[symbols[~is_id] - self.terminals], place[~is_id]
+            symbols = pairs.T.ravel()
+            place = np.concatenate([place, place + self.lengths(pairs[:, 0])])
+        return out
+
+    def ends(self) -> np.ndarray:
+        """Where each symbol's ids end in the text."""
+        return np.cumsum(self.lengths(self.symbols))
+
+    def ids(self, start: int = 0, stop: int | None = None, ends: np.ndarray | None = None) -> np.ndarray:
         """Ids at positions `start` to `stop` of the text; only the symbols that cover them are expanded."""
-        ends = np.cumsum(self.lengths[self.symbols])
+        ends = self.ends() if ends is None else ends
         total = int(ends[-1]) if len(ends) else 0
         stop = total if stop is None else min(stop, total)
         if start >= stop:
@@ -63,42 +70,72 @@ class Grammar:
         return self.expand(self.symbols[first:last])[start - before : stop - before]
 
 
-def _frequent_pairs(x: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of pairs that occur `LEAST_USES` times, their slots in a count table, and the table's pairs."""
-    pair = x[:-1] << 32 | x[1:]
-    slot = (pair * _SPREAD) >> (64 - _SLOT_BITS) & (_SLOTS - 1)
-    # A slot used seldom holds no frequent pair, which settles most positions at once.
-    at = np.flatnonzero((np.bincount(slot, minlength=_SLOTS) >= LEAST_USES)[slot] & (x[:-1] != end_id))
-    slot, pair = slot[at], pair[at]
-    # One pair speaks for each slot; others that fall on it wait for a later round.
-    speaker = np.zeros(_SLOTS, dtype=np.int64)
-    speaker[slot] = pair
-    own = speaker[slot] == pair
-    return at[own], slot[own], speaker
-
-
-def compress(ids: np.ndarray, terminals: int, end_id: int) -> Grammar:
-    """Build a grammar for `ids` (all below `terminals`). No rule reaches past an `end_id`."""
-    x, rules, next_symbol = ids.astype(np.int64), [], terminals
-    for _ in range(ROUNDS):
-        if len(x) < 2:
+def _every_second(at: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    """Marks positions to leave out where a pair overlaps itself, as in a run of one symbol."""
+    follows = np.zeros(len(at), dtype=bool)
+    follows[1:] = (at[1:] == at[:-1] + 1) & (pair[1:] == pair[:-1])
+    if not follows.any():
+        return follows
+    position = np.arange(len(at))
+    return (position - np.maximum.accumulate(np.where(follows, 0, position))) % 2 == 1
+
+
+def compress(ids: np.ndarray, terminals: int, end_id: int, least_uses: int = LEAST_USES) -> Grammar:
+    """Build a grammar for `ids` (all below `terminals`). No rule holds an `end_id`."""
+    x, rules, expanded = ids.astype(np.int64), [], [np.zeros(0, np.int64)]
+    lengths = np.ones(terminals, dtype=np.int64)
+    spread = _SPREAD
+    # Positions whose pair may still be frequent. A pair found rare stays rare, as pairs only get fewer.
+    open_ = np.ones(len(x), dtype=bool)
+    while True:
+        open_[-1:] = False
+        at = np.flatnonzero(open_)
+        at = at[(x[at] != end_id) & (x[at + 1] != end_id)]
+        open_[:] = False
+        if len(at) < least_uses:
             break
-        at, slot, speaker = _frequent_pairs(x, end_id)
-        uses = np.bincount(slot, minlength=_SLOTS)[slot]
-        # Of overlapping pairs the more frequent one is replaced, of equally frequent ones the first.
-        around = np.zeros(len(x) + 1, dtype=np.int64)
-        around[at + 1] = uses
-        chosen = (uses >= LEAST_USES) & (uses > around[at]) & (uses >= around[at + 2])
-        at, slot = at[chosen], slot[chosen]
-        kept = np.flatnonzero(np.bincount(slot, minlength=_SLOTS) >= LEAST_USES)
+        pair = x[at] << 32 | x[at + 1]
+        bits = max(8, int(len(at)).bit_length())
+        slot = (pair * np.int64(spread)) >> (64 - bits) & ((1 << bits) - 1)
+        spread = (spread + _NEXT_SPREAD) % (1 << 63) | 1
+        # A slot used seldom holds no frequent pair, which settles many positions at once.
+        busy = (np.bincount(slot, minlength=1 << bits) >= least_uses)[slot]
+        at, pair, slot = at[busy], pair[busy], slot[busy]
+        # One pair speaks for each slot; others that fall on it wait for the next pass.
+        speaker = np.zeros(1 << bits, dtype=np.int64)
+        speaker[slot] = pair
+        own = speaker[slot] == pair
+        open_[at[~own]] = True
+        at, pair, slot = at[own], pair[own], slot[own]
+        alone = ~_every_second(at, pair)
+        counted, counted_slot = at[alone], slot[alone]
+        uses = np.bincount(counted_slot, minlength=1 << bits)
+        frequent = uses[counted_slot] >= least_uses
+        open_[at[uses[slot] >= least_uses]] = True
+        counted, counted_slot = counted[frequent], counted_slot[frequent]
+        # Of overlapping pairs the more frequent one is replaced; the slot decides between equals.
+        weight = np.zeros(len(x) + 2, dtype=np.int64)
+        mine = uses[counted_slot] << bits | counted_slot
+        weight[counted + 1] = mine
+        chosen = (mine > weight[counted]) & (mine > weight[counted + 2])
+        counted, counted_slot = counted[chosen], counted_slot[chosen]
+        kept = np.flatnonzero(np.bincount(counted_slot, minlength=1 << bits) >= least_uses)
         if not len(kept):
-            break
-        symbol = np.full(_SLOTS, -1, dtype=np.int64)
-        symbol[kept] = next_symbol + np.arange(len(kept))
-        next_symbol += len(kept)
-        new = symbol[slot]
-        at, new = at[new >= 0], new[new >= 0]
-        rules.append(np.stack([speaker[kept] >> 32, speaker[kept] & 0xFFFFFFFF], axis=1))
-        x[at] = new
-        x = np.delete(x, at + 1)
-    return Grammar(terminals, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), x)
+            continue
+        symbol = np.full(1 << bits, -1, dtype=np.int64)
+        symbol[kept] = len(lengths) + np.arange(len(kept))
+        new = symbol[counted_slot]
+        counted, new = counted[new >= 0], new[new >= 0]
+        made = np.stack([speaker[kept] >> 32, speaker[kept] & 0xFFFFFFFF], axis=1)
+        rules.append(made)
+        expanded.append(lengths[made].sum(axis=1))
+        lengths = np.concatenate([lengths, expanded[-1]])
+        x[counted] = new
+        open_[counted] = True
+        open_[np.maximum(counted - 1, 0)] = True
+        left = np.ones(len(x), dtype=bool)
+        left[counted + 1] = False
+        # The symbol before a replaced pair may itself have been joined away; then its own pair's symbol precedes.
+        open_[np.maximum(counted - 2, 0)] |= ~left[np.maximum(counted - 1, 0)]
+        x, open_ = x[left], open_[left]
+    return Grammar(terminals, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), np.concatenate(expanded), x)

@@ -2,7 +2,9 @@
 
 `write_token_files` encodes every text with the tokenizers library, ends it with `END_ID` and writes
 a Parquet table with one row per block of documents: the documents' ids and lengths, the grammar's
-rules and its symbols (see `grammar`). `read_token_files` gives the ids back by document.
+rules with the number of ids that each expands to, and its symbols (see `grammar`). `read_token_files`
+gives the ids back by document. `read_documents` finds the blocks of a few documents by the ids that
+each block spans and expands only the symbols that cover them.
 
 Defined results: a null text counts as empty and holds only the end id. Documents without an id come
 first. Documents that share an id keep a row each. A document longer than a block fills one alone.
@@ -12,7 +14,9 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from tokenizers import Tokenizer
 from scrubframe.llm.word_cache import ROWS_OUT, WordCache, WordSplitter, tokenizer_file
 from scrubframe.llm.grammar import Grammar, compress
 from scrubframe.llm.tables import id_and_text, read_table
+from scrubframe.llm.worker_memory import frugal
 from scrubframe.session import work_dir
 
 END_ID = 2
@@ -35,10 +40,13 @@ _SCHEMA = pa.schema(
     [
         ("part", pa.int64()),
         ("block", pa.int64()),
+        ("first_doc", pa.int64()),
+        ("last_doc", pa.int64()),
         ("doc_ids", pa.list_(pa.int64())),
         ("lengths", pa.list_(pa.int64())),
         ("terminals", pa.int64()),
         ("rules", pa.binary()),
+        ("expanded", pa.binary()),
         ("symbols", pa.binary()),
     ]
 )
@@ -71,7 +79,9 @@ class _WordEncoder:
 def _block(part: int, number: int, doc_ids: list, ids: list[bytes], terminals: int) -> pa.RecordBatch:
     grammar = compress(np.frombuffer(b"".join(ids), "<u4"), terminals, END_ID)
     lengths = [len(x) // 4 for x in ids]
-    row = (part, number, doc_ids, lengths, terminals, grammar.rules.astype("<u4").tobytes(), grammar.symbols.astype("<u4").tobytes())
+    known = [x for x in doc_ids if x is not None]
+    packed = (x.astype("<u4").tobytes() for x in (grammar.rules, grammar.expanded, grammar.symbols))
+    row = (part, number, min(known, default=None), max(known, default=None), doc_ids, lengths, terminals, *packed)
     return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, _SCHEMA)], schema=_SCHEMA)
 
 
@@ -100,32 +110,52 @@ def write_token_files(
             yield _block(part, number, doc_ids, ids, terminals)
 
     ordered = id_and_text(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(
-        run, "part long, block long, doc_ids array<long>, lengths array<long>, terminals long, rules binary, symbols binary"
-    ).write.parquet(path)
-
-
-def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in range(batch.num_rows):
-            x = {f.name: batch.column(f.name)[row].as_py() for f in _SCHEMA}
-            rules, symbols = (np.frombuffer(x[c], "<u4").astype(np.int64) for c in ("rules", "symbols"))
-            data = Grammar(x["terminals"], rules.reshape(-1, 2), symbols).ids().tobytes()
-            starts = np.cumsum([0, *x["lengths"]]).tolist()
-            for i in range(0, len(x["doc_ids"]), ROWS_OUT):
-                doc_ids, part = x["doc_ids"][i : i + ROWS_OUT], starts[i : i + ROWS_OUT + 1]
-                n = len(doc_ids)
-                columns = [[x["part"]] * n, [x["block"]] * n, doc_ids, part[:n]]
-                ids = [data[4 * a : 4 * b] for a, b in zip(part, part[1:])]
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns), pa.array(ids, pa.binary())],
-                    names=["part", "block", "doc_id", "start", "ids"],
-                )
+    columns = "part long, block long, first_doc long, last_doc long, doc_ids array<long>, lengths array<long>, terminals long"
+    ordered.mapInArrow(frugal(run), f"{columns}, rules binary, expanded binary, symbols binary").write.parquet(path)
+
+
+_DOCUMENT = "part long, block long, doc_id long, start long, ids binary"
+
+
+def _documents(block: dict, rows: list[int], starts: np.ndarray, ids: list[bytes]) -> pa.RecordBatch:
+    columns = [[block["part"]] * len(rows), [block["block"]] * len(rows), [block["doc_ids"][i] for i in rows], starts[rows]]
+    return pa.RecordBatch.from_arrays(
+        [*(pa.array(c, pa.int64()) for c in columns), pa.array(ids, pa.binary())], names=["part", "block", "doc_id", "start", "ids"]
+    )
+
+
+def _read_blocks(wanted: frozenset[int] | None = None):
+    """Read all documents of the blocks, or the wanted ones alone."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                x = {f.name: batch.column(f.name)[row].as_py() for f in _SCHEMA}
+                rules, expanded, symbols = (np.frombuffer(x[c], "<u4").astype(np.int64) for c in ("rules", "expanded", "symbols"))
+                grammar, starts = Grammar(x["terminals"], rules.reshape(-1, 2), expanded, symbols), np.cumsum([0, *x["lengths"]])
+                if wanted is not None:
+                    rows, ends = [i for i, doc_id in enumerate(x["doc_ids"]) if doc_id in wanted], grammar.ends()
+                    for i in rows:
+                        yield _documents(x, [i], starts, [grammar.ids(starts[i], starts[i + 1], ends).tobytes()])
+                    continue
+                data = grammar.expand(symbols).tobytes()
+                for i in range(0, len(x["doc_ids"]), ROWS_OUT):
+                    rows = list(range(i, min(i + ROWS_OUT, len(x["doc_ids"]))))
+                    yield _documents(x, rows, starts, [data[4 * starts[i] : 4 * starts[i + 1]] for i in rows])
+
+    return run
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """`(part, block, doc_id, start, ids)`: each document's ids; `start` counts from its block's first id."""
-    return spark.read.parquet(path).mapInArrow(_read_blocks, "part long, block long, doc_id long, start long, ids binary")
+    return spark.read.parquet(path).mapInArrow(frugal(_read_blocks()), _DOCUMENT)
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: Collection[int]) -> DataFrame:
+    """The same rows for a few documents; ids that are not in the files give none."""
+    spans = [(F.col("first_doc") <= i) & (F.col("last_doc") >= i) for i in doc_ids]
+    blocks = spark.read.parquet(path).filter(reduce(or_, spans, F.lit(False)))
+    return blocks.mapInArrow(frugal(_read_blocks(frozenset(doc_ids))), _DOCUMENT)
 
 
 def with_corpus_positions(docs: DataFrame, path: str) -> DataFrame:
