@@ -1,7 +1,7 @@
 """Token ids of whole texts, put together from the ids of their words.
 
 The tokenizer splits a text into words and encodes each alone, so a text's ids are those of its words
-laid end to end. Each distinct word is encoded once, as long as a task remembers it.
+laid end to end. A task remembers the ids of words it has met lately, up to a number of bytes.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-# Words remembered from batch to batch in one task.
-REMEMBERED = 200_000
+# Bytes of words and their ids in one generation; a task remembers two.
+GENERATION_BYTES = 32_000_000
+# What a word takes beside its text and ids.
+_ENTRY_BYTES = 180
 # Bytes of text taken apart together; a longer text is taken alone.
 TEXT_AT_ONCE = 1_000_000
 # Rows per output batch; a row holds all ids of a text.
@@ -89,14 +91,33 @@ class WordSplitter:
 
 
 class WordCache:
-    """`encode_words` turns a list of distinct words into their ids as little-endian 32-bit integers."""
+    """`encode_words` turns a list of distinct words into their ids as little-endian 32-bit integers.
+
+    Words are kept in two generations. A full one becomes the older one, and what is still in use moves on
+    from there, so frequent words stay while the many that occur once are forgotten.
+    """
 
     def __init__(self, splitter: WordSplitter, encode_words: Callable[[list[str]], Iterable[bytes]]):
         self._splitter, self._encode_words = splitter, encode_words
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known: dict[str | int, bytes] = {i: i.to_bytes(4, "little") for i in self._splitter.special.values()}
+        self._known: dict[str | int, bytes] = {}
+        self._next_generation()
+
+    def _next_generation(self) -> None:
+        self._older = self._known
+        self._known = {i: i.to_bytes(4, "little") for i in self._splitter.special.values()}
+        self._held = 0
+
+    def _learn(self, words: set[str | int]) -> None:
+        """Make sure that all of these words are known."""
+        if self._held > GENERATION_BYTES:
+            self._next_generation()
+        unknown = words.difference(self._known)
+        met = unknown.intersection(self._older)
+        found = {word: self._older[word] for word in met}
+        new = list(unknown - met)
+        found.update(zip(new, self._encode_words(new), strict=True))
+        self._known.update(found)
+        self._held += _ENTRY_BYTES * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
         """`(first row, ids of each text from there)` for parts of a column; a null text has no ids."""
@@ -107,9 +128,6 @@ class WordCache:
             fitting = int(np.searchsorted(ends, before + TEXT_AT_ONCE, side="right"))
             stop = min(max(fitting, start + 1), start + ROWS_OUT)
             split = [self._splitter.words(text or "") for text in texts.slice(start, stop - start).to_pylist()]
-            if len(self._known) > REMEMBERED:
-                self._forget()
-            new = list(set().union(*split).difference(self._known))
-            self._known.update(zip(new, self._encode_words(new), strict=True))
+            self._learn(set().union(*split))
             yield start, [b"".join(map(self._known.__getitem__, words)) for words in split]
             start = stop
