@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scrubframe.operators import components
 from scrubframe.operators.components import connected_components
-from scrubframe.operators.similarity import shingle_texts
+from scrubframe.operators.similarity import shingle_sets, shingle_texts, similar_set_pairs
 from scrubframe.plans import duplicates as D
 
 
@@ -126,3 +126,18 @@ def test_competitor_components_match_brute_force(spark, request, folder):
             want.update({shown[k]: (name, len(g)) for k in g})
     got = {r.company: (r.component, r.component_size) for r in D.competitor_components_job(spark, d).collect()}
     assert got == want
+
+
+def _copied_postings(spark):
+    # Made-up descriptions for the test: 40 texts, each posted five times.
+    text = F.concat_ws(" ", *(F.concat(F.lit(f"word{i} "), (F.col("id") % 40).cast("string")) for i in range(20)))
+    return spark.range(200).select(F.col("id").alias("posting_id"), text.alias("job_description"))
+
+
+def test_clusters_gather_no_shingles_on_the_driver(spark):
+    postings = _copied_postings(spark)
+    members, sets = shingle_sets(postings, "posting_id", "job_description")
+    clusters = D.description_duplicate_clusters(postings)
+    for df in (members, similar_set_pairs(sets, 0.8), clusters):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+    assert {(r.cluster_id, r.cluster_size) for r in clusters.collect()} == {(i, 5) for i in range(40)}
