@@ -141,3 +141,9 @@ def test_clusters_gather_no_shingles_on_the_driver(spark):
     for df in (members, similar_set_pairs(sets, 0.8), clusters):
         assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
     assert {(r.cluster_id, r.cluster_size) for r in clusters.collect()} == {(i, 5) for i in range(40)}
+
+
+def test_pairs_gather_no_postings_on_the_driver(spark):
+    pairs = D.near_duplicate_descriptions(_copied_postings(spark))
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert {(r.posting_a, r.posting_b) for r in pairs.collect()} == {(a, b) for a in range(200) for b in range(a + 40, 200, 40)}
