@@ -47,15 +47,20 @@ def held_out_item(transaction_id: Column) -> Column:
     return transaction_id.endswith("0")
 
 
-def item_training_rows(latest: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
-    """Latest rows whose item is a menu item: (transaction_id, store_id, item_price, label)."""
+def item_rows(latest: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+    """Latest rows whose item is a menu item, the `label`, or missing: (transaction_id, store_id, item_price, label)."""
     menu = F.create_map(*[x for name, _ in cfg.menu for x in (F.lit(name.lower()), F.lit(name))])
     cleaned = impute_sales(latest, cfg).withColumn("label", F.element_at(menu, fold("item")))
-    return cleaned.filter(F.col("label").isNotNull()).select(
+    missing = F.col("item").isNull() | F.coalesce(is_token("item", SALES_SENTINELS), F.lit(False))
+    return cleaned.filter(F.col("label").isNotNull() | missing).select(
         "transaction_id", "store_id", "item_price", "label", F.col("new_transaction_date").alias("_sales_date")
     )
 
 
+def item_training_rows(latest: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
+    return item_rows(latest, cfg).filter(F.col("label").isNotNull())
+
+
 # Context features an item model may use next to the price; "none" uses the price alone.
 ITEM_CONTEXTS = ("none", "store_id", "weekday", "month_of_year")
 # A context must beat the price-only model on validation rows by this much accuracy to be used.
@@ -80,8 +85,8 @@ def fit_item_model(train: DataFrame) -> tuple[DataFrame, DataFrame]:
     return by_context, by_price
 
 
-def predict_items(rows: DataFrame, model: tuple[DataFrame, DataFrame], spark: SparkSession) -> DataFrame:
-    """(transaction_id, predicted_item, confidence) for rows with `item_price` and `context`.
+def predict_items(rows: DataFrame, model: tuple[DataFrame, DataFrame], spark: SparkSession, keep: str = "transaction_id") -> DataFrame:
+    """(`keep`, predicted_item, confidence) for rows with `item_price` and `context`; `keep` is a column of theirs.
 
     Candidates are the menu items at the row's price; off-menu prices take the items of the
     nearest menu price. Each candidate is scored by its count in the row's context and price,
@@ -92,7 +97,7 @@ def predict_items(rows: DataFrame, model: tuple[DataFrame, DataFrame], spark: Sp
     prices = F.array(*[F.lit(float(p)) for p in sorted({p for _, p in MENU})])
     p = F.col("item_price")
     gap = F.array_min(F.transform(prices, lambda m: F.abs(p - m)))
-    asked = rows.select("transaction_id", "context", F.filter(prices, lambda m: F.abs(p - m) == gap).alias("nearest"))
+    asked = rows.select(keep, "context", F.filter(prices, lambda m: F.abs(p - m) == gap).alias("nearest"))
     candidates = (
         asked.select("nearest", "context").distinct()
         .select("nearest", "context", F.explode("nearest").alias("item_price"))
@@ -118,14 +123,14 @@ def predict_items(rows: DataFrame, model: tuple[DataFrame, DataFrame], spark: Sp
     # One row for each store, weekday or month and each of the few sets of nearest prices.
     same = (F.col("nearest") == F.col("_nearest")) & F.col("context").eqNullSafe(F.col("_context"))
     return asked.join(F.broadcast(answers), same).select(
-        "transaction_id",
+        keep,
         F.col("_best.label").alias("predicted_item"),
         F.least(F.lit(1.0), F.col("_best._score") / F.col("_total")).alias("confidence"),
     )
 
 
 def item_accuracy(rows: DataFrame, train: DataFrame, spark: SparkSession) -> float:
-    pred = predict_items(rows, fit_item_model(train), spark).join(rows.select("transaction_id", "label"), "transaction_id")
+    pred = predict_items(rows, fit_item_model(train), spark, keep="label")
     return pred.agg(F.avg((F.col("predicted_item") == F.col("label")).cast("double"))).first()[0] or 0.0
 
 
@@ -137,7 +142,7 @@ def choose_item_context(train: DataFrame, spark: SparkSession) -> str:
     for name in ITEM_CONTEXTS:
         rows = train.withColumn("context", item_context(name))
         valid = rows.filter(split)
-        pred = predict_items(valid, fit_item_model(rows.filter(~split)), spark).join(valid.select("transaction_id", "label"), "transaction_id")
+        pred = predict_items(valid, fit_item_model(rows.filter(~split)), spark, keep="label")
         hits = pred.select(F.lit(name).alias("name"), (F.col("predicted_item") == F.col("label")).cast("double").alias("hit"))
         scored = hits if scored is None else scored.unionByName(hits)
     accuracy = {r.name: r.acc for r in scored.groupBy("name").agg(F.avg("hit").alias("acc")).collect()}
@@ -150,16 +155,14 @@ def choose_item_context(train: DataFrame, spark: SparkSession) -> str:
 
 def predict_missing_item(spark: SparkSession, data_dir: str, cfg: SalesConfig = SalesConfig()) -> DataFrame:
     latest = latest_transaction_versions(read_cafe_transactions(spark, data_dir))
-    # Model selection scans the training rows several times.
+    # Model selection scans the training rows several times; the rows to predict come from the same pass.
     checkpoint_dir(spark)
-    train = item_training_rows(latest, cfg).filter(~held_out_item(F.col("transaction_id"))).checkpoint()
+    rows = item_rows(latest, cfg).checkpoint()
+    train = rows.filter(F.col("label").isNotNull() & ~held_out_item(F.col("transaction_id")))
     context = choose_item_context(train, spark)
     model = fit_item_model(train.withColumn("context", item_context(context)))
-    missing = latest.filter(F.col("item").isNull() | F.coalesce(is_token("item", SALES_SENTINELS), F.lit(False)))
-    rows = impute_sales(missing, cfg).select(
-        "transaction_id", "store_id", "item_price", F.col("new_transaction_date").alias("_sales_date")
-    )
-    return predict_items(rows.withColumn("context", item_context(context)), model, spark)
+    missing = rows.filter(F.col("label").isNull())
+    return predict_items(missing.withColumn("context", item_context(context)), model, spark)
 
 
 # --- salary ranges ------------------------------------------------------------------------------

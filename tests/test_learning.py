@@ -90,3 +90,8 @@ def test_forecast_backtest(spark, sf001):
     assert err <= naive
     rows = L.forecast_store_revenue(spark, sf001).collect()
     assert rows and all(r.forecast_revenue >= 0 for r in rows)
+
+
+def test_missing_items_are_predicted_from_one_pass_over_the_raw_rows(spark, sf001):
+    plan = L.predict_missing_item(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
