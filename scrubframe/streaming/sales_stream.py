@@ -22,12 +22,14 @@ from scrubframe.streaming.sources import append_new_rows, file_stream, read_stor
 
 # A row loaded more than this many days after its sales day is late.
 LATE_AFTER_DAYS = 7
+# What is stored of rows that came on time: their revenue, and what recognises copies.
+REVENUE_COLUMNS = ("store_id", "transaction_date", "total_spent", "row_key", "load_month", "late")
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
     """Add the UTC load month and a digest of all columns, equal for rows that are exact copies."""
     values = F.to_json(F.array(*(F.col(c).cast("string") for c in CAFE_TRANSACTIONS_SCHEMA.fieldNames())))
-    return rows.withColumns({"row_key": F.sha2(values, 256), "load_month": F.date_format(utc_date("ingested_at"), "yyyyMM").cast("int")})
+    return rows.withColumns({"row_key": F.unhex(F.sha2(values, 256)), "load_month": F.date_format(utc_date("ingested_at"), "yyyyMM").cast("int")})
 
 
 def clean_rows(rows: DataFrame, cfg: SalesConfig = SalesConfig()) -> DataFrame:
@@ -67,11 +69,13 @@ def stream_store_daily_revenue(
     """Revenue per store and sales day from on-time rows; rows more than 7 days late are set aside.
 
     One pass writes both: dated rows are stored under `output`, on-time ones in its `late=false` and
-    late ones, with all their columns, in its `late=true` partitions. Returns the revenue table.
+    late ones, with all their columns, in its `late=true` partitions. On-time rows keep only what the
+    revenue is made of; their other columns are NULL. Returns the revenue table.
     """
     stream = with_row_key(file_stream(spark, source, CAFE_TRANSACTIONS_SCHEMA, max_files_per_trigger))
     dated = clean_rows(stream).filter(F.col("transaction_date").isNotNull())
     marked = dated.withColumn("late", F.datediff(utc_date("ingested_at"), F.col("transaction_date")) > F.lit(LATE_AFTER_DAYS))
+    marked = marked.withColumns({c: F.when(F.col("late"), F.col(c)) for c in marked.columns if c not in REVENUE_COLUMNS})
     writer = marked.writeStream.foreachBatch(lambda batch, _: append_new_rows(batch, output, "row_key", "load_month", ["late", "load_month"]))
     run_until_caught_up(writer, checkpoint)
     on_time = read_stored(spark, output, marked.schema).filter(~F.col("late"))

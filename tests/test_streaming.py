@@ -5,6 +5,7 @@ import os
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows
 from scrubframe.plans import postings as J
@@ -126,3 +127,12 @@ def test_sales_streams_go_on_after_storing_nothing(spark, sf001, tmp_path, lefto
         assert (revenue.count() > 0) == bool(number)
     assert_same_rows(revenue, SS.STREAM_STORE_DAILY_REVENUE_SQL, sf001)
     assert_same_rows(sink, SS.STREAM_CLEAN_SALES_SQL, sf001)
+
+
+def test_daily_revenue_stores_no_unused_columns_of_rows_on_time(spark, sf001, tmp_path):
+    out = str(tmp_path / "out")
+    SS.stream_store_daily_revenue(spark, os.path.join(sf001, "cafe_transactions.parquet"), out, str(tmp_path / "checkpoint"))
+    stored = spark.read.parquet(out)
+    kept = {str(r.late).lower(): (r.items, r.totals == r.rows) for r in stored.groupBy("late").agg(
+        F.count("item").alias("items"), F.count("total_spent").alias("totals"), F.count("*").alias("rows")).collect()}
+    assert kept["false"] == (0, True) and kept["true"][0] > 0 and kept["true"][1]
