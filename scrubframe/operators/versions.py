@@ -3,8 +3,8 @@
 Raw feeds deliver the same record several times: a file loaded twice, or a re-send that repairs
 or spoils one field. The latest version wins under a total order on the delivered columns, so the
 result never depends on the order in which deliveries are processed. Picking the greatest row per
-key is `max(struct(...))`, a partial aggregation: a key that holds a third of all rows is reduced
-map-side before the shuffle.
+key is `max(struct(...))`, which sorts its input. Rows are dealt out by key first, so they are sorted
+once, in shuffle partitions, and not also in file splits, whose rows need many times the split's size.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def latest_versions(
     aggs = [F.max(F.struct(*ordered)).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    picked = df.groupBy(*keys).agg(*aggs)
+    picked = df.repartition(*keys).groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"_latest.{c}").alias(c) for c in df.columns if c not in keys]
     if count_as:
         cols.append(F.col(count_as))
