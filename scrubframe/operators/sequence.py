@@ -3,8 +3,8 @@
 `row_number()` over an unpartitioned window sends every row to a single task. Here the rows are
 range-partitioned on the sort key instead, so each bucket holds a contiguous slice of the order:
 
-1. Exact copies are collapsed first (a partial aggregation, combined map-side), so a hot group of
-   identical rows never skews the sort.
+1. Exact copies are collapsed first, so a hot group of identical rows never skews the sort. Rows are
+   dealt out before that: a hash table over a whole file split would need many times the split's size.
 2. The distinct rows are range-partitioned on the full key and the bucket of each row is stored in
    a reliable checkpoint, which fixes bucket membership for the rest of the job and cuts lineage.
 3. Per bucket, a running sum over the row multiplicities gives numbers local to the bucket; the
@@ -51,7 +51,8 @@ def sequence_rows(
 
     chunk = F.lit(EXPANSION_CHUNK_ROWS)
     distinct = (
-        df.groupBy(*columns)
+        df.repartition(*columns)
+        .groupBy(*columns)
         .agg(F.count(F.lit(1)).alias("_copies"))
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_copies") - 1) / chunk))))
         .withColumn("_copies", F.least(chunk, F.col("_copies") - F.col("_chunk") * chunk))

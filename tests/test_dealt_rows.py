@@ -27,3 +27,11 @@ def test_latest_versions(rows):
     latest = latest_versions(rows, "key", ["version"])
     assert _dealt_first(_plan(latest))
     assert {(r.key, r.versions) for r in latest.collect()} == {(k, 5) for k in range(20)}
+
+
+def test_sequence_rows(rows, monkeypatch):
+    plans, keep = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or keep(df, eager))
+    numbered = sequence_rows(rows, ["key"])
+    assert _dealt_first(plans[0])
+    assert sorted(r.order_id for r in numbered.collect()) == [*range(1, 101)]
