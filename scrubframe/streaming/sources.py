@@ -36,7 +36,8 @@ def append_new_rows(batch: DataFrame, path: str, key: str, period: str, partitio
     copy comes. A batch that runs again after a failure adds nothing twice.
     """
     spark = batch.sparkSession
-    new = batch.dropDuplicates([key])
+    # Dealt out first: rows are then sorted by key once, in shuffle partitions, not in whole file splits too.
+    new = batch.repartition(key).dropDuplicates([key])
     periods = [r[0] for r in batch.select(period).distinct().collect()]
     stored = read_stored(spark, path, batch.schema).filter(F.col(period).isin(periods)).select(key)
     new = new.join(stored, key, "left_anti")

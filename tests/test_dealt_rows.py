@@ -35,3 +35,13 @@ def test_sequence_rows(rows, monkeypatch):
     numbered = sequence_rows(rows, ["key"])
     assert _dealt_first(plans[0])
     assert sorted(r.order_id for r in numbered.collect()) == [*range(1, 101)]
+
+
+def test_append_new_rows(spark, rows, monkeypatch, tmp_path):
+    plans, hint = [], type(rows).hint
+    monkeypatch.setattr(type(rows), "hint", lambda df, *names: plans.append(_plan(df)) or hint(df, *names))
+    batch = rows.withColumn("period", F.lit(1))
+    append_new_rows(batch, str(tmp_path / "stored"), "key", "period", ["period"])
+    aggregates = plans[0][plans[0].index("Aggregate"):]
+    assert "Exchange" in aggregates and "Aggregate" not in aggregates[aggregates.index("Exchange"):]
+    assert spark.read.parquet(str(tmp_path / "stored")).count() == 20
