@@ -1,10 +1,14 @@
 """Rows are dealt to shuffle partitions before they are sorted or hashed, so no task holds a whole file split."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from scrubframe.operators.sequence import sequence_rows
 from scrubframe.operators.versions import latest_versions
+from scrubframe.plans import sales_analytics
+from scrubframe.sources import CAFE_TRANSACTIONS_SCHEMA
 from scrubframe.streaming.sources import append_new_rows
 
 
@@ -29,6 +33,19 @@ def test_latest_versions(rows):
     assert {(r.key, r.versions) for r in latest.collect()} == {(k, 5) for k in range(20)}
 
 
+@pytest.fixture
+def sale(spark):
+    # A made-up sale for the test.
+    row = ("T1", "Tea", "2", "1.5", "3.0", "Cash", "Takeaway", "2024-01-31", 1, "a.csv", datetime(2024, 2, 1))
+    return spark.createDataFrame([row], CAFE_TRANSACTIONS_SCHEMA)
+
+
+def test_store_ticket_quantiles(sale):
+    tickets = sales_analytics.store_ticket_quantiles(sales_analytics.keyed_sales(sale))
+    assert _dealt_first(_plan(tickets))
+    assert [tuple(r) for r in tickets.collect()] == [(1, 1, 3.0, 3.0)]
+
+
 def test_sequence_rows(rows, monkeypatch):
     plans, keep = [], type(rows).checkpoint
     monkeypatch.setattr(type(rows), "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or keep(df, eager))
