@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scrubframe.operators.sequence import sequence_rows
 from scrubframe.operators.versions import latest_versions
-from scrubframe.plans import sales_analytics
+from scrubframe.plans import sales_analytics, sales_imputation
 from scrubframe.sources import CAFE_TRANSACTIONS_SCHEMA
 from scrubframe.streaming.sources import append_new_rows
 
@@ -46,6 +46,12 @@ def test_store_ticket_quantiles(sale):
     assert [tuple(r) for r in tickets.collect()] == [(1, 1, 3.0, 3.0)]
 
 
+def test_backtest_imputation(sale):
+    tried = sales_imputation.backtest_imputation(sale)
+    assert _dealt_first(_plan(tried))
+    assert {r.hidden: (r.rows, r.restored) for r in tried.collect()}["quantity"] == (1, 1)
+
+
 def test_sequence_rows(rows, monkeypatch):
     plans, keep = [], type(rows).checkpoint
     monkeypatch.setattr(type(rows), "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or keep(df, eager))
