@@ -52,6 +52,12 @@ def test_backtest_imputation(sale):
     assert {r.hidden: (r.rows, r.restored) for r in tried.collect()}["quantity"] == (1, 1)
 
 
+def test_payment_mix_by_month(sale):
+    mix = sales_analytics.payment_mix_by_month(sales_analytics.keyed_sales(sale))
+    assert _dealt_first(_plan(mix))
+    assert [tuple(r) for r in mix.collect()] == [("2024-01", "Cash", 1, 1.0)]
+
+
 def test_sequence_rows(rows, monkeypatch):
     plans, keep = [], type(rows).checkpoint
     monkeypatch.setattr(type(rows), "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or keep(df, eager))
