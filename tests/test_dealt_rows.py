@@ -58,6 +58,12 @@ def test_payment_mix_by_month(sale):
     assert [tuple(r) for r in mix.collect()] == [("2024-01", "Cash", 1, 1.0)]
 
 
+def test_rolling_three_month_sales(sale):
+    months = sales_analytics.rolling_three_month_sales(sales_analytics.keyed_sales(sale))
+    assert _dealt_first(_plan(months))
+    assert [tuple(r) for r in months.collect()] == [("2024-01", 3.0, 3.0, 1)]
+
+
 def test_sequence_rows(rows, monkeypatch):
     plans, keep = [], type(rows).checkpoint
     monkeypatch.setattr(type(rows), "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or keep(df, eager))
