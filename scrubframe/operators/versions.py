@@ -21,6 +21,7 @@ def latest_versions(
     """One row per key (one or more columns): the greatest row under `version_order` (NULL smallest, text by code point).
 
     Exact copies collapse into one; `count_as` counts all input rows of the key, copies included.
+    Rows are dealt out by the first key column, so versions that share it can be followed up where they are.
     """
     keys = [key] if isinstance(key, str) else list(key)
     rest = [c for c in df.columns if c not in keys and c not in version_order]
@@ -28,7 +29,7 @@ def latest_versions(
     aggs = [F.max(F.struct(*ordered)).alias("_latest")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
-    picked = df.repartition(*keys).groupBy(*keys).agg(*aggs)
+    picked = df.repartition(keys[0]).groupBy(*keys).agg(*aggs)
     cols = [F.col(k) for k in keys] + [F.col(f"_latest.{c}").alias(c) for c in df.columns if c not in keys]
     if count_as:
         cols.append(F.col(count_as))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scrubframe.operators.sequence import sequence_rows
 from scrubframe.operators.versions import latest_versions
-from scrubframe.plans import sales_analytics, sales_imputation
+from scrubframe.plans import sales_analytics, sales_history, sales_imputation
 from scrubframe.sources import CAFE_TRANSACTIONS_SCHEMA
 from scrubframe.streaming.sources import append_new_rows
 
@@ -64,6 +64,16 @@ def test_rolling_three_month_sales(sale):
     assert [tuple(r) for r in months.collect()] == [("2024-01", 3.0, 3.0, 1)]
 
 
+def test_revenue_restatement(sale):
+    known = sales_history.revenue_restatement(sale)
+    plan = _plan(known)
+    assert _dealt_first(plan)
+    # Versions are dealt out by transaction once, for both picking and following them.
+    versions = plan[plan.rindex("Window"):]
+    assert versions.count("Exchange") == 1
+    assert [tuple(r) for r in known.collect()] == [("2024-02", "2024-01", 1, 3.0, 1.0)]
+
+
 def test_sequence_rows(rows, monkeypatch):
     plans, keep = [], type(rows).checkpoint
     monkeypatch.setattr(type(rows), "checkpoint", lambda df, eager=True: plans.append(_plan(df)) or keep(df, eager))
