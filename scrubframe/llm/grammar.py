@@ -14,9 +14,6 @@ import numpy as np
 
 # A rule is stored as three numbers and each use of it saves one.
 LEAST_USES = 4
-# Odd factors that spread pairs over the slots of a count table, another one in every pass.
-_SPREAD = 0x1E3779B97F4A7C15
-_NEXT_SPREAD = 0x2545F4914F6CDD1E
 
 
 def _ranges(sizes: np.ndarray) -> np.ndarray:
@@ -70,21 +67,31 @@ class Grammar:
         return self.expand(self.symbols[first:last])[start - before : stop - before]
 
 
-def _every_second(at: np.ndarray, pair: np.ndarray) -> np.ndarray:
+def _by_pair(pair: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs and their ascending positions, equal pairs side by side."""
+    bits = int(at[-1]).bit_length()
+    if int(pair.max()).bit_length() + bits < 64:  # both fit one number, which sorts faster than an index
+        both = np.sort(pair << bits | at)
+        return both >> bits, both & ((1 << bits) - 1)
+    order = np.argsort(pair, kind="stable")
+    return pair[order], at[order]
+
+
+def _every_second(at: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Marks positions to leave out where a pair overlaps itself, as in a run of one symbol."""
-    follows = np.zeros(len(at), dtype=bool)
-    follows[1:] = (at[1:] == at[:-1] + 1) & (pair[1:] == pair[:-1])
-    if not follows.any():
-        return follows
-    position = np.arange(len(at))
-    return (position - np.maximum.accumulate(np.where(follows, 0, position))) % 2 == 1
+    left_out = np.zeros(len(at), dtype=bool)
+    follows = np.flatnonzero((at[1:] == at[:-1] + 1) & (group[1:] == group[:-1])) + 1
+    # Such positions are few: number them within each stretch, and leave out the first, third and so on.
+    begins = np.diff(follows, prepend=-1) != 1
+    place = np.arange(len(follows))
+    left_out[follows[(place - np.maximum.accumulate(np.where(begins, place, 0))) % 2 == 0]] = True
+    return left_out
 
 
 def compress(ids: np.ndarray, terminals: int, end_id: int, least_uses: int = LEAST_USES) -> Grammar:
     """Build a grammar for `ids` (all below `terminals`). No rule holds an `end_id`."""
     x, rules, expanded = ids.astype(np.int64), [], [np.zeros(0, np.int64)]
     lengths = np.ones(terminals, dtype=np.int64)
-    spread = _SPREAD
     # Positions whose pair may still be frequent. A pair found rare stays rare, as pairs only get fewer.
     open_ = np.ones(len(x), dtype=bool)
     while True:
@@ -94,48 +101,41 @@ def compress(ids: np.ndarray, terminals: int, end_id: int, least_uses: int = LEA
         open_[:] = False
         if len(at) < least_uses:
             break
-        pair = x[at] << 32 | x[at + 1]
-        bits = max(8, int(len(at)).bit_length())
-        slot = (pair * np.int64(spread)) >> (64 - bits) & ((1 << bits) - 1)
-        spread = (spread + _NEXT_SPREAD) % (1 << 63) | 1
-        # A slot used seldom holds no frequent pair, which settles many positions at once.
-        busy = (np.bincount(slot, minlength=1 << bits) >= least_uses)[slot]
-        at, pair, slot = at[busy], pair[busy], slot[busy]
-        # One pair speaks for each slot; others that fall on it wait for the next pass.
-        speaker = np.zeros(1 << bits, dtype=np.int64)
-        speaker[slot] = pair
-        own = speaker[slot] == pair
-        open_[at[~own]] = True
-        at, pair, slot = at[own], pair[own], slot[own]
-        alone = ~_every_second(at, pair)
-        counted, counted_slot = at[alone], slot[alone]
-        uses = np.bincount(counted_slot, minlength=1 << bits)
-        frequent = uses[counted_slot] >= least_uses
-        open_[at[uses[slot] >= least_uses]] = True
-        counted, counted_slot = counted[frequent], counted_slot[frequent]
-        # Of overlapping pairs the more frequent one is replaced; the slot decides between equals.
-        weight = np.zeros(len(x) + 2, dtype=np.int64)
-        mine = uses[counted_slot] << bits | counted_slot
-        weight[counted + 1] = mine
-        chosen = (mine > weight[counted]) & (mine > weight[counted + 2])
-        counted, counted_slot = counted[chosen], counted_slot[chosen]
-        kept = np.flatnonzero(np.bincount(counted_slot, minlength=1 << bits) >= least_uses)
+        pair, at = _by_pair(x[at] * len(lengths) + x[at + 1], at)
+        starts = np.concatenate([[0], np.flatnonzero(pair[1:] != pair[:-1]) + 1])
+        sizes = np.diff(starts, append=len(pair))
+        often = sizes >= least_uses
+        at, pair, sizes = at[np.repeat(often, sizes)], pair[starts[often]], sizes[often]
+        group = np.repeat(np.arange(len(pair)), sizes)
+        alone = ~_every_second(at, group)
+        uses = np.bincount(group[alone], minlength=len(pair))
+        frequent = (uses >= least_uses)[group]
+        open_[at[frequent]] = True
+        at, group = at[frequent & alone], group[frequent & alone]
+        # Of overlapping pairs the more frequent one is replaced, so the most frequent of all always is.
+        rank = np.empty(len(pair), dtype=np.int32)
+        rank[np.argsort(uses, kind="stable")] = np.arange(1, len(pair) + 1)
+        weight, mine = np.zeros(len(x) + 2, dtype=np.int32), rank[group]
+        weight[at + 1] = mine
+        chosen = (mine > weight[at]) & (mine > weight[at + 2])
+        at, group = at[chosen], group[chosen]
+        kept = np.flatnonzero(np.bincount(group, minlength=len(pair)) >= least_uses)
         if not len(kept):
-            continue
-        symbol = np.full(1 << bits, -1, dtype=np.int64)
+            break
+        symbol = np.full(len(pair), -1, dtype=np.int64)
         symbol[kept] = len(lengths) + np.arange(len(kept))
-        new = symbol[counted_slot]
-        counted, new = counted[new >= 0], new[new >= 0]
-        made = np.stack([speaker[kept] >> 32, speaker[kept] & 0xFFFFFFFF], axis=1)
+        new = symbol[group]
+        at, new = at[new >= 0], new[new >= 0]
+        made = np.stack(np.divmod(pair[kept], len(lengths)), axis=1)
         rules.append(made)
         expanded.append(lengths[made].sum(axis=1))
         lengths = np.concatenate([lengths, expanded[-1]])
-        x[counted] = new
-        open_[counted] = True
-        open_[np.maximum(counted - 1, 0)] = True
+        x[at] = new
+        open_[at] = True
+        open_[np.maximum(at - 1, 0)] = True
         left = np.ones(len(x), dtype=bool)
-        left[counted + 1] = False
+        left[at + 1] = False
         # The symbol before a replaced pair may itself have been joined away; then its own pair's symbol precedes.
-        open_[np.maximum(counted - 2, 0)] |= ~left[np.maximum(counted - 1, 0)]
+        open_[np.maximum(at - 2, 0)] |= ~left[np.maximum(at - 1, 0)]
         x, open_ = x[left], open_[left]
     return Grammar(terminals, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64), np.concatenate(expanded), x)

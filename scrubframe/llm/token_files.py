@@ -14,18 +14,20 @@ from __future__ import annotations
 
 import json
 import os
+import struct
 from collections.abc import Collection, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from scrubframe.llm.word_cache import ROWS_OUT, WordCache, WordSplitter, tokenizer_file
+from scrubframe.llm.word_cache import ROWS_OUT, WordCache, WordSplitter, byte_symbols, tokenizer_file
 from scrubframe.llm.grammar import Grammar, compress
 from scrubframe.llm.tables import id_and_text, read_table
 from scrubframe.llm.worker_memory import frugal
@@ -33,8 +35,8 @@ from scrubframe.session import work_dir
 
 END_ID = 2
 BLOCK_IDS = 1_000_000
-# Words encoded in one call of the library.
-WORDS_AT_ONCE = 10_000
+# Bytes of text encoded together; a longer text is encoded alone.
+TEXT_AT_ONCE = 8_000_000
 
 _SCHEMA = pa.schema(
     [
@@ -53,27 +55,57 @@ _SCHEMA = pa.schema(
 
 
 class _WordEncoder:
-    """Encodes words that `WordSplitter` made with the tokenizers library, many in one call."""
+    """Encodes words that `WordSplitter` made, with the model of the tokenizers library."""
 
     def __init__(self, tokenizer_json: str):
-        spec = json.loads(tokenizer_json)
-        suffix = spec["model"]["end_of_word_suffix"]
-        # The words are normalized and split already; only spaces part them here.
-        bytes_only = next(s for s in spec["pre_tokenizer"]["pretokenizers"] if s["type"] == "ByteLevel") | {"use_regex": False}
-        at_space = {"type": "Split", "pattern": {"String": " "}, "behavior": "Removed", "invert": False}
-        spec |= {"normalizer": None, "added_tokens": [], "truncation": None, "padding": None}
-        spec["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [at_space, bytes_only]}
-        self._library = Tokenizer.from_str(json.dumps(spec))
-        self.n_ids = max(spec["model"]["vocab"].values()) + 1
-        self._ends_word = np.zeros(self.n_ids, dtype=bool)
-        self._ends_word[[i for token, i in spec["model"]["vocab"].items() if token.endswith(suffix)]] = True
+        self._model = Tokenizer.from_str(tokenizer_json).model
+        self.n_ids = max(json.loads(tokenizer_json)["model"]["vocab"].values()) + 1
+        self._symbol = dict(enumerate(byte_symbols()))
 
     def encode(self, words: list[str]) -> Iterator[bytes]:
-        for i in range(0, len(words), WORDS_AT_ONCE):
-            joined = " ".join(words[i : i + WORDS_AT_ONCE])
-            ids = np.array(self._library.encode_batch_fast([joined], add_special_tokens=False)[0].ids, dtype="<u4")
-            data, ends = ids.tobytes(), [0, *((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()]
-            yield from (data[a:b] for a, b in zip(ends, ends[1:]))
+        for word in words:
+            # Printable ASCII characters stand for themselves; of all others each byte has its own.
+            plain = word.isascii() and word.isprintable()
+            tokens = self._model.tokenize(word if plain else word.encode().decode("latin-1").translate(self._symbol))
+            yield struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
+
+class _TextEncoder:
+    """Encodes columns of texts; words never reach over a space, so what stands between spaces is encoded once a part."""
+
+    def __init__(self, tokenizer_json: str):
+        splitter, encoder = WordSplitter(tokenizer_json), _WordEncoder(tokenizer_json)
+        self._cache = WordCache(splitter, encoder.encode)
+        self._apart = not any(" " in token for token in splitter.special)
+        self.terminals = max(encoder.n_ids, END_ID + 1, *(i + 1 for i in splitter.special.values()))
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian 32-bit integers; a null text has none."""
+        if not self._apart:
+            yield from (ids for _, part in self._cache.encode(texts) for ids in part)
+            return
+        ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(texts):
+            before = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, before + TEXT_AT_ONCE, side="right")), start + 1)
+            yield from self._encode_part(texts.slice(start, stop - start))
+            start = stop
+
+    def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
+        pieces = pc.split_pattern(texts.fill_null(""), " ")
+        named = pieces.flatten().dictionary_encode()
+        ids = pa.array([x for _, part in self._cache.encode(named.dictionary) for x in part], pa.large_binary()).take(named.indices)
+        places = np.concatenate([[0], np.cumsum(pc.binary_length(ids).to_numpy())])
+        bounds = places[np.concatenate([[0], np.cumsum(pc.list_value_length(pieces).to_numpy())])].tolist()
+        data = b"".join([ids.buffers()[2] or b""])
+        yield from (data[a:b] for a, b in zip(bounds, bounds[1:]))
+
+
+@lru_cache(maxsize=1)
+def _text_encoder(tokenizer_json: str) -> _TextEncoder:
+    """Made once in each worker process, so a task knows the words that earlier tasks there have met."""
+    return _TextEncoder(tokenizer_json)
 
 
 def _block(part: int, number: int, doc_ids: list, ids: list[bytes], terminals: int) -> pa.RecordBatch:
@@ -93,21 +125,17 @@ def write_token_files(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        splitter, encoder = WordSplitter(shipped.value), _WordEncoder(shipped.value)
-        cache = WordCache(splitter, encoder.encode)
-        part, number, end = TaskContext.get().partitionId(), 0, END_ID.to_bytes(4, "little")
-        terminals = max(encoder.n_ids, END_ID + 1, *(i + 1 for i in splitter.special.values()))
-        doc_ids, ids, held = [], [], 0
+        encoder, end = _text_encoder(shipped.value), END_ID.to_bytes(4, "little")
+        part, number, doc_ids, ids, held = TaskContext.get().partitionId(), 0, [], [], 0
         for batch in batches:
-            for start, encoded in cache.encode(batch.column("text")):
-                for doc_id, x in zip(batch.column("doc_id").slice(start, len(encoded)).to_pylist(), encoded):
-                    if ids and held + len(x) > 4 * BLOCK_IDS:
-                        yield _block(part, number, doc_ids, ids, terminals)
-                        doc_ids, ids, held, number = [], [], 0, number + 1
-                    doc_ids.append(doc_id), ids.append(x + end)
-                    held += len(x) + 4
+            for doc_id, x in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
+                if ids and held + len(x) > 4 * BLOCK_IDS:
+                    yield _block(part, number, doc_ids, ids, encoder.terminals)
+                    doc_ids, ids, held, number = [], [], 0, number + 1
+                doc_ids.append(doc_id), ids.append(x + end)
+                held += len(x) + 4
         if ids:
-            yield _block(part, number, doc_ids, ids, terminals)
+            yield _block(part, number, doc_ids, ids, encoder.terminals)
 
     ordered = id_and_text(docs, id_col, text_col).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     columns = "part long, block long, first_doc long, last_doc long, doc_ids array<long>, lengths array<long>, terminals long"

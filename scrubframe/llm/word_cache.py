@@ -112,9 +112,8 @@ class WordCache:
         if self._held > GENERATION_BYTES:
             self._next_generation()
         unknown = words.difference(self._known)
-        met = unknown.intersection(self._older)
-        found = {word: self._older[word] for word in met}
-        new = list(unknown - met)
+        found = {word: self._older[word] for word in unknown if word in self._older}
+        new = list(unknown.difference(found))
         found.update(zip(new, self._encode_words(new), strict=True))
         self._known.update(found)
         self._held += _ENTRY_BYTES * len(found) + sum(map(len, found)) + sum(map(len, found.values()))
@@ -127,7 +126,7 @@ class WordCache:
             before = ends[start - 1] if start else 0
             fitting = int(np.searchsorted(ends, before + TEXT_AT_ONCE, side="right"))
             stop = min(max(fitting, start + 1), start + ROWS_OUT)
-            split = [self._splitter.words(text or "") for text in texts.slice(start, stop - start).to_pylist()]
+            split = [self._splitter.words(text or "") for text in texts.slice(start, stop - start).to_numpy(zero_copy_only=False)]
             self._learn(set().union(*split))
             yield start, [b"".join(map(self._known.__getitem__, words)) for words in split]
             start = stop
